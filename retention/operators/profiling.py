@@ -1,7 +1,11 @@
-"""Column profiles and correlations, each computed in one scan and one aggregation.
-
-A report over many columns is one wide `agg` followed by an unpivot of its single row,
-so the number of passes over the data does not grow with the number of columns.
+"""Column profiles and correlations computed from one long-form aggregation per table.
+
+Rows are unpivoted inside the scan into (column, value) pairs and grouped by column:
+partial aggregation keeps one small buffer per column and task, so the generated code
+stays small however many columns are profiled, and one pass serves the summary, the
+numeric profile, the label correlations and the class counts. Text minimum and maximum
+(which need string buffers) come from a second, no-key aggregate over the text
+columns only, so together the two read each column once.
 """
 
 from __future__ import annotations
@@ -12,181 +16,175 @@ from pyspark.sql import functions as F
 from retention import schema as S
 from retention.functions import expressions as E
 
+_NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
-def _unpivot_row(row_df: DataFrame, entries: list[tuple[str, dict[str, str]]], fields: list[str]) -> DataFrame:
-    """Turn a one-row aggregate into one row per entry.
-
-    `entries` pairs a label with a mapping from output field to the aggregate column
-    holding it (missing fields are NULL).
-    """
-    structs = []
-    for label, mapping in entries:
-        parts = [F.lit(label).alias(fields[0])]
-        for f in fields[1:]:
-            parts.append((F.col(mapping[f]) if f in mapping else F.lit(None)).alias(f))
-        structs.append(F.struct(*parts))
-    return row_df.select(F.inline(F.array(*structs)))
-
-
-class Report:
-    """A report computed from one global aggregate: its aggregate columns and a shaper.
-
-    Several reports over the same table can share one scan: run all their aggregates in
-    one `agg` (see `run_reports`) and give each shaper the resulting single row.
-    """
-
-    def __init__(self, aggs: list, shape):
-        self.aggs = aggs
-        self.shape = shape
-
-    def over(self, df: DataFrame) -> DataFrame:
-        return self.shape(df.agg(*self.aggs))
 
+def _types(df: DataFrame) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in df.schema.fields}
 
-def run_reports(df: DataFrame, reports: dict[str, Report]) -> dict[str, DataFrame]:
-    """Compute several one-aggregate reports in a single pass over `df`.
 
-    The single aggregate row is checkpointed (a few hundred values), so every report
-    reads it without scanning `df` again.
-    """
-    aggs = [a for r in reports.values() for a in r.aggs]
-    row = df.agg(*aggs).checkpoint(eager=True)
-    return {name: r.shape(row) for name, r in reports.items()}
+def profiled_columns(df: DataFrame, cols: list[str] | None = None) -> list[str]:
+    """Numeric and text columns, in order; boolean, date and timestamp columns are left out."""
+    types = _types(df)
+    return [c for c in (cols or df.columns) if types[c] in _NUMERIC_TYPES or types[c] == "string"]
 
 
-def describe_report(df: DataFrame, cols: list[str] | None = None, tag: str = "d") -> Report:
-    """Count, mean, sample stddev and min/max of numeric and text columns, a typed row per column.
+def column_stats(df: DataFrame, cols: list[str], label: str | None = None) -> DataFrame:
+    """One row per column: count of non-NULL values and, over the numbers it holds, mean,
+    sample stddev, min, max and sum; with a label, Pearson's r against it with NULL read
+    as 0 (`corr_zero`) and with NULL pairs skipped (`corr_skip`).
 
-    count is the number of non-NULL values. mean and stddev use the numbers a column
-    holds; a text value counts only if, trimmed, it is a plain decimal. min_num/max_num
-    are filled for numeric columns, min_str/max_str (code point order) for text columns.
-    Boolean, date and timestamp columns are left out.
+    A text value counts as a number only if, trimmed, it is a plain decimal.
     """
-    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
-    numeric_types = {"tinyint", "smallint", "int", "bigint", "float", "double"}
-    cols = [c for c in (cols or df.columns) if types[c] in numeric_types or types[c] == "string"]
-    aggs, entries = [], []
-    for i, c in enumerate(cols):
-        is_text = types[c] == "string"
-        value = E.plain_decimal(c) if is_text else F.col(c).cast("double")
-        names = {k: f"_{tag}{k}{i}" for k in ["count", "mean", "stddev", "lo", "hi"]}
-        aggs += [
-            F.count(F.col(c)).alias(names["count"]),
-            F.avg(value).alias(names["mean"]),
-            F.stddev_samp(value).alias(names["stddev"]),
-            (F.min(F.col(c)) if is_text else F.min(value)).alias(names["lo"]),
-            (F.max(F.col(c)) if is_text else F.max(value)).alias(names["hi"]),
-        ]
-        lo, hi = ("min_str", "max_str") if is_text else ("min_num", "max_num")
+    types = _types(df)
+    entries = []
+    for c in cols:
+        value = E.plain_decimal(c) if types[c] == "string" else F.col(c).cast("double")
         entries.append(
-            (c, {"count": names["count"], "mean": names["mean"], "stddev": names["stddev"],
-                 lo: names["lo"], hi: names["hi"]})
-        )
-    fields = ["column_name", "count", "mean", "stddev", "min_num", "max_num", "min_str", "max_str"]
-
-    def shape(row: DataFrame) -> DataFrame:
-        return _unpivot_row(row, entries, fields).select(
-            "column_name",
-            F.col("count").cast("bigint"),
-            F.col("mean").cast("double"),
-            F.col("stddev").cast("double"),
-            F.col("min_num").cast("double"),
-            F.col("max_num").cast("double"),
-            F.col("min_str").cast("string"),
-            F.col("max_str").cast("string"),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).isNotNull().alias("present"),
+                value.alias("value"),
+            )
         )
+    y = [F.col(label).cast("double").alias("_y")] if label else []
+    long = df.select(*y, F.inline(F.array(*entries)))
+    aggs = [
+        F.count_if(F.col("present")).alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min_num"),
+        F.max("value").alias("max_num"),
+        F.sum("value").alias("total"),
+    ]
+    if label:
+        aggs += [
+            E.pearson(F.coalesce(F.col("value"), F.lit(0.0)), F.col("_y")).alias("corr_zero"),
+            E.pearson(F.col("value"), F.col("_y")).alias("corr_skip"),
+        ]
+    grouped = long.groupBy("column_name").agg(*aggs)
+    # Every requested column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(grouped, "column_name", "left").withColumn(
+        "count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
+    )
+
 
-    return Report(aggs, shape)
+def text_extremes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Code-point minimum and maximum of text columns, one row per column (no-key aggregate)."""
+    if not cols:
+        return df.sparkSession.createDataFrame([], "column_name string, min_str string, max_str string")
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"_lo{i}").alias("min_str"), F.col(f"_hi{i}").alias("max_str"))
+          for i, c in enumerate(cols)]
+    )
+    return df.agg(*aggs).select(F.inline(pairs))
+
+
+def describe_from(stats: DataFrame, extremes: DataFrame, text_cols: list[str]) -> DataFrame:
+    """Shape column statistics as the summary: a typed row per column."""
+    is_text = F.col("column_name").isin(text_cols) if text_cols else F.lit(False)
+    return stats.join(extremes, "column_name", "left").select(
+        "column_name",
+        F.col("count").cast("bigint"),
+        F.col("mean").cast("double"),
+        F.col("stddev").cast("double"),
+        F.when(~is_text, F.col("min_num")).cast("double").alias("min_num"),
+        F.when(~is_text, F.col("max_num")).cast("double").alias("max_num"),
+        F.when(is_text, F.col("min_str")).cast("string").alias("min_str"),
+        F.when(is_text, F.col("max_str")).cast("string").alias("max_str"),
+    )
 
 
 def describe_table(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    return describe_report(df, cols).over(df)
-
+    """Count, mean, sample stddev and min/max of numeric and text columns, a typed row per column.
 
-def numeric_profile_report(cols: list[str] = S.NUMERIC, tag: str = "p") -> Report:
-    """One wide row: avg_x, min_x, max_x and stddev_x (sample) of each column; min/max keep the type."""
-    aggs, names = [], []
-    for c in cols:
-        for stat, fn in (("avg", F.avg), ("min", F.min), ("max", F.max), ("stddev", F.stddev_samp)):
-            aggs.append(fn(c).alias(f"_{tag}{stat}_{c}"))
-            names.append((f"_{tag}{stat}_{c}", f"{stat}_{c}"))
+    min_num/max_num are filled for numeric columns, min_str/max_str (code point order)
+    for text columns. Boolean, date and timestamp columns are left out.
+    """
+    cols = profiled_columns(df, cols)
+    text = [c for c in cols if _types(df)[c] == "string"]
+    return describe_from(column_stats(df, cols), text_extremes(df, text), text)
 
-    def shape(row: DataFrame) -> DataFrame:
-        return row.select(*[F.col(a).alias(b) for a, b in names])
 
-    return Report(aggs, shape)
+def profile_from(stats: DataFrame, cols: list[str], types: dict[str, str]) -> DataFrame:
+    """One wide row: avg_x, min_x, max_x, stddev_x per column; min and max keep the column type."""
+    wide = []
+    for c in cols:
+        this = F.col("column_name") == F.lit(c)
+        wide += [
+            F.max(F.when(this, F.col("mean"))).alias(f"avg_{c}"),
+            F.max(F.when(this, F.col("min_num"))).cast(types[c]).alias(f"min_{c}"),
+            F.max(F.when(this, F.col("max_num"))).cast(types[c]).alias(f"max_{c}"),
+            F.max(F.when(this, F.col("stddev"))).alias(f"stddev_{c}"),
+        ]
+    return stats.where(F.col("column_name").isin(cols)).agg(*wide)
 
 
 def numeric_profile(df: DataFrame, cols: list[str] = S.NUMERIC) -> DataFrame:
-    return numeric_profile_report(cols).over(df)
+    """Mean, min, max and sample stddev of each column as one wide row."""
+    return profile_from(column_stats(df, cols), cols, _types(df))
 
 
-def correlation_report(cols: list[str], label: str = "churn", nulls: str = "skip", tag: str = "c") -> Report:
-    """Pearson's r of each column with the (encoded) label, as (feature, correlation) rows.
-
-    nulls="skip" leaves out rows where the feature is NULL; nulls="zero" reads NULL as 0.
-    r is NULL with fewer than two rows or a constant side.
-    """
+def correlations_from(stats: DataFrame, cols: list[str], nulls: str = "skip") -> DataFrame:
     if nulls not in ("skip", "zero"):
         raise ValueError("nulls must be 'skip' or 'zero'")
-    y = F.col(label).cast("double")
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        if nulls == "zero":
-            x = F.coalesce(x, F.lit(0.0))
-        aggs.append(E.pearson(x, y).alias(f"_{tag}r{i}"))
-    entries = [(c, {"correlation": f"_{tag}r{i}"}) for i, c in enumerate(cols)]
-
-    def shape(row: DataFrame) -> DataFrame:
-        return _unpivot_row(row, entries, ["feature", "correlation"]).select(
-            "feature", F.col("correlation").cast("double")
-        )
-
-    return Report(aggs, shape)
+    r = "corr_zero" if nulls == "zero" else "corr_skip"
+    return stats.where(F.col("column_name").isin(cols)).select(
+        F.col("column_name").alias("feature"), F.col(r).cast("double").alias("correlation")
+    )
 
 
 def label_correlations(df: DataFrame, cols: list[str], label: str = "churn", nulls: str = "skip") -> DataFrame:
-    return correlation_report(cols, label, nulls).over(df)
-
+    """Pearson's r of each column with the (encoded) label, as (feature, correlation) rows.
 
-def label_counts_report(label: str = "churn", tag: str = "l") -> Report:
-    """Rows per 0/1 label value that occurs, as (label, count) rows."""
-    aggs = [F.count_if(F.col(label) == F.lit(v)).alias(f"_{tag}{v}") for v in (0, 1)]
+    nulls="skip" leaves out rows where the feature is NULL; nulls="zero" reads NULL as 0.
+    r is NULL with fewer than two rows or a constant side.
+    """
+    return correlations_from(column_stats(df, cols, label), cols, nulls)
 
-    def shape(row: DataFrame) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(v).alias(label), F.col(f"_{tag}{v}").alias("count")) for v in (0, 1)])
-        return row.select(F.inline(pairs)).where(F.col("count") > 0).select(
-            F.col(label).cast("int"), F.col("count").cast("bigint")
-        )
 
-    return Report(aggs, shape)
+def label_counts_from(stats: DataFrame, label: str = "churn") -> DataFrame:
+    """Rows per 0/1 label value that occurs, from the label column's count and sum."""
+    row = stats.where(F.col("column_name") == F.lit(label))
+    ones = F.col("total").cast("bigint")
+    pairs = F.array(
+        F.struct(F.lit(0).alias(label), (F.col("count") - ones).alias("count")),
+        F.struct(F.lit(1).alias(label), ones.alias("count")),
+    )
+    return row.select(F.inline(pairs)).where(F.col("count") > 0).select(
+        F.col(label).cast("int"), F.col("count").cast("bigint")
+    )
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson's r and the pair count for every ordered pair of columns, diagonal included.
 
-    Each unordered pair is aggregated once over rows where both are non-NULL; the matrix
-    is then mirrored.
+    Each unordered pair becomes one (a, b, x, y) row per input row and is aggregated once
+    over rows where both are non-NULL; the matrix is then mirrored.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            xa, xb = F.col(a).cast("double"), F.col(cols[j]).cast("double")
-            aggs += [E.pearson(xa, xb).alias(f"_r{i}_{j}"), F.regr_count(xb, xa).alias(f"_n{i}_{j}")]
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            structs.append(
-                F.struct(
-                    F.lit(a).alias("feature_a"),
-                    F.lit(b).alias("feature_b"),
-                    F.col(f"_r{lo}_{hi}").cast("double").alias("correlation"),
-                    F.col(f"_n{lo}_{hi}").cast("bigint").alias("n"),
-                )
-            )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(
+        *[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                   F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+          for a, b in pairs]
+    )
+    half = df.select(F.inline(entries)).groupBy("feature_a", "feature_b").agg(
+        E.pearson("x", "y").alias("correlation"), F.regr_count("y", "x").cast("bigint").alias("n")
+    )
+    mirrored = F.when(
+        F.col("feature_a") == F.col("feature_b"),
+        F.array(F.struct("feature_a", "feature_b", "correlation", "n")),
+    ).otherwise(
+        F.array(
+            F.struct("feature_a", "feature_b", "correlation", "n"),
+            F.struct(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "correlation", "n"),
+        )
+    )
+    return half.select(F.inline(mirrored))
 
 
 def approx_quantiles_by(df: DataFrame, value: str, by: str, probs: list[float],

@@ -28,19 +28,22 @@ DESCRIBE_COLUMNS = S.ACCOUNT_COLUMNS + ["total_mins", "total_charge"]
 def eda_reports(accounts: DataFrame) -> dict[str, DataFrame]:
     """Summary, class distribution, numeric profile and zero-filled label correlations.
 
-    The flags, label and totals are derived once, in one projection, and all four
-    reports come from a single aggregation over it: one pass over the table.
+    The flags, label and totals are derived once, in one projection. One long-form
+    aggregation by column gives the statistics of all four reports and a no-key
+    aggregate gives the text extremes; both small results are checkpointed, so the
+    reports are shaped without reading the table again.
     """
     cleaned = prepare.cleaned_numbers(accounts)
-    return profiling.run_reports(
-        cleaned,
-        {
-            "summary": profiling.describe_report(cleaned, DESCRIBE_COLUMNS),
-            "distribution": profiling.label_counts_report("churn"),
-            "profile": profiling.numeric_profile_report(S.NUMERIC),
-            "correlation": profiling.correlation_report(S.NUMERIC, "churn", nulls="zero"),
-        },
-    )
+    types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
+    text = [c for c in DESCRIBE_COLUMNS if types[c] == "string"]
+    stats = profiling.column_stats(cleaned, DESCRIBE_COLUMNS, label="churn").checkpoint(eager=True)
+    extremes = profiling.text_extremes(cleaned, text).checkpoint(eager=True)
+    return {
+        "summary": profiling.describe_from(stats, extremes, text),
+        "distribution": profiling.label_counts_from(stats, "churn"),
+        "profile": profiling.profile_from(stats, S.NUMERIC, types),
+        "correlation": profiling.correlations_from(stats, S.NUMERIC, nulls="zero"),
+    }
 
 
 _SUMMARY_SCHEMA = T.StructType(

@@ -26,7 +26,7 @@ def test_query_matches_reference_sql(spark, query, sql, scale):
 
 
 @pytest.mark.parametrize("query,sql", [p for p in PAIRS if p.id in {
-    "churn_by_state", "latest_account_per_customer", "dedupe_exact_rows", "describe_summary",
+    "churn_by_state", "dedupe_exact_rows", "describe_summary",
     "corr_zero_filled", "top_state_segments", "state_churn_rank", "churn_trend_rolling"}])
 def test_odd_tables_match_reference_sql(spark, query, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
@@ -35,3 +35,21 @@ def test_odd_tables_match_reference_sql(spark, query, sql):
     cols, expected = duck_rows(sql, folder)
     ok, why = same_rows(df.collect(), expected, rel=1e-9, abs_=1e-12)
     assert ok, why
+
+
+def test_odd_latest_account_allows_ties(spark):
+    """Each customer gets exactly one stored row carrying its largest (extract_date, loaded_at)."""
+    from pyspark.sql import functions as F
+
+    from retention.plans import accounts as A
+    from retention.sources.tables import read_accounts
+
+    folder = data_dir("odd")
+    got = A.latest_account_per_customer(spark, folder)
+    src = read_accounts(spark, folder).where(F.col("customer_id").isNotNull())
+    best = src.groupBy("customer_id").agg(F.max(F.struct("extract_date", "loaded_at")).alias("m"))
+    assert got.count() == best.count() == got.select("customer_id").distinct().count()
+    joined = got.join(best, "customer_id")
+    assert joined.where(F.struct("extract_date", "loaded_at") != F.col("m")).count() == 0
+    # Every returned row is a stored row (NULL-safe match on all columns).
+    assert got.exceptAll(src).count() == 0
