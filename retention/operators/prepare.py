@@ -119,3 +119,27 @@ def latest_per_key(df: DataFrame, key: str = "customer_id",
         .agg(F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("_row"))
         .select("_row.*")
     )
+
+
+def label_changes(df: DataFrame, key: str = "customer_id", positive: str = S.CHURN_YES) -> DataFrame:
+    """Customers whose encoded label differs between their first and latest delivery.
+
+    First and latest are by (extract_date, loaded_at), the label breaking exact ties.
+    One `min_by`/`max_by` aggregation per customer, so partial aggregation keeps one
+    candidate per customer and task before the shuffle.
+    """
+    label = E.flag("churn", positive)
+    order = F.struct(F.col("extract_date"), F.col("loaded_at"), label)
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min_by(F.struct(F.col("extract_date"), label.alias("churn")), order).alias("_first"),
+        F.max_by(F.struct(F.col("extract_date"), label.alias("churn")), order).alias("_latest"),
+    )
+    return per_key.where(F.col("_first.churn") != F.col("_latest.churn")).select(
+        key,
+        "deliveries",
+        F.col("_first.extract_date").alias("first_extract"),
+        F.col("_latest.extract_date").alias("latest_extract"),
+        F.col("_first.churn").alias("first_churn"),
+        F.col("_latest.churn").alias("latest_churn"),
+    )

@@ -145,3 +145,25 @@ def churn_by_custserv(df: DataFrame, bound: int = S.CUSTSERV_BOUND) -> DataFrame
     """Rows per service-call bucket ('High' at `bound` calls or more) and stored label."""
     bucketed = df.select(E.bucket("custserv_calls", bound, inclusive=True).alias("custserv_category"), "churn")
     return segment_counts(bucketed, ["custserv_category"])
+
+
+def churn_rate_by_band(df: DataFrame, col: str, width: int, positive: str = S.CHURN_YES) -> DataFrame:
+    """Rows, churned rows and churn rate per band of `width` values of a positive integer column.
+
+    Bands are 1..width, width+1..2*width and so on, named like '1-50'; NULL values form a
+    NULL band. Values below 1 fall in bands that start at or below 0.
+    """
+    start = (F.floor((F.col(col) - F.lit(1)) / F.lit(width)) * F.lit(width) + F.lit(1)).cast("int")
+    banded = df.select(start.alias("band_start"), "churn")
+    return (
+        banded.groupBy("band_start")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(_is_churned("churn", positive)).alias("churned"))
+        .select(
+            F.concat_ws("-", F.col("band_start"), F.col("band_start") + F.lit(width - 1)).alias("band"),
+            "band_start",
+            "customers",
+            "churned",
+            (F.col("churned").cast("double") / F.col("customers").cast("double")).alias("churn_rate"),
+        )
+        .withColumn("band", F.when(F.col("band_start").isNotNull(), F.col("band")))
+    )

@@ -458,3 +458,45 @@ def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return profiling.approx_quantiles_by(df, "total_mins", "churn", [0.25, 0.5, 0.75, 0.95],
                                          ["p25", "p50", "p75", "p95"], accuracy=10000)
+
+
+# --- further reports ------------------------------------------------------------------
+
+def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by account age in bands of 50 days ('1-50', '51-100', ...)."""
+    return segments.churn_rate_by_band(read_accounts(spark, data_dir), "account_length", 50)
+
+
+CHURN_BY_TENURE_BAND_SQL = """
+WITH b AS (
+  SELECT CAST(floor((account_length - 1) / 50.0) * 50 + 1 AS INTEGER) AS band_start, churn
+  FROM subscriber_accounts
+)
+SELECT CASE WHEN band_start IS NULL THEN NULL ELSE band_start || '-' || (band_start + 49) END AS band,
+  band_start, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE churn = 'True.') AS BIGINT) AS churned,
+  (count(*) FILTER (WHERE churn = 'True.'))::DOUBLE / count(*) AS churn_rate
+FROM b GROUP BY band_start
+"""
+
+
+def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered customers whose churn label changed between first and latest delivery."""
+    return prepare.label_changes(read_accounts(spark, data_dir))
+
+
+LABEL_CHANGES_SQL = """
+WITH r AS (
+  SELECT customer_id, extract_date, loaded_at,
+    CAST(CASE WHEN churn = 'True.' THEN 1 ELSE 0 END AS INTEGER) AS y
+  FROM subscriber_accounts WHERE customer_id IS NOT NULL
+), k AS (
+  SELECT customer_id, count(*) AS deliveries,
+    arg_min(struct_pack(d := extract_date, y := y), struct_pack(a := extract_date, b := loaded_at, c := y)) AS f,
+    arg_max(struct_pack(d := extract_date, y := y), struct_pack(a := extract_date, b := loaded_at, c := y)) AS l
+  FROM r GROUP BY customer_id
+)
+SELECT customer_id, CAST(deliveries AS BIGINT) AS deliveries, f.d AS first_extract, l.d AS latest_extract,
+  f.y AS first_churn, l.y AS latest_churn
+FROM k WHERE f.y <> l.y
+"""

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retention import schema as S
 from retention.functions import expressions as E
 from retention.operators import model as M
-from retention.operators import prepare, profiling, segments, timeline
+from retention.operators import prepare, profiling, timeline
 from retention.plans.modeling import FittedChurnModel
 from retention.sources.csv_files import read_csv, schema_report, write_csv, write_partitions
 from retention.sources.tables import dataset_dir, read_accounts
@@ -110,28 +110,33 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _SEGMENT_KEYS = ["intl_plan", "vmail_plan", "state", "area_code"]
 
 
-def kpi_report(accounts: DataFrame) -> DataFrame:
-    """Headline KPIs, segment counts and metric means by label, in one grouping-sets pass.
+def _gid_for(kept: list[str], cols: list[str]) -> int:
+    """Spark's grouping_id of a grouping set: one bit per column left out, first column highest."""
+    width = len(cols)
+    return ((1 << width) - 1) & ~sum(1 << (width - 1 - cols.index(k)) for k in kept)
+
+
+_KPI_COLS = _SEGMENT_KEYS + ["churn"]
 
-    One scan and one shuffle compute every breakdown: GROUPING SETS over (key, churn) for
-    each segment key, (churn) for the means and () for the headline counts. The result is
-    returned in long form (report, segment, churn, value).
+
+def kpi_breakdowns(accounts: DataFrame) -> DataFrame:
+    """Every KPI breakdown in one grouping-sets aggregation (one scan, one shuffle).
+
+    GROUPING SETS over (key, churn) for each segment key, (churn) for the metric means
+    and () for the headline counts; `_gid` tells the sets apart.
     """
     churned = F.col("churn") == F.lit(S.CHURN_YES)
     sets = [[k, "churn"] for k in _SEGMENT_KEYS] + [["churn"], []]
-    grouped = accounts.groupingSets(sets, *_SEGMENT_KEYS, "churn").agg(
+    return accounts.groupingSets(sets, *_KPI_COLS).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("_n"),
         F.count_if(churned).alias("_c"),
         *[F.avg(c).alias(f"avg_{c}") for c in S.KEY_METRICS],
     )
-    width = len(_SEGMENT_KEYS) + 1
-    full = (1 << width) - 1
 
-    def gid_for(kept: list[str]) -> int:
-        cols = _SEGMENT_KEYS + ["churn"]
-        return full & ~sum(1 << (width - 1 - cols.index(k)) for k in kept)
 
+def kpi_long_form(grouped: DataFrame) -> DataFrame:
+    """The breakdowns as (report, segment, churn, value) rows."""
     def row(report, segment, churn, value):
         return F.struct(
             F.lit(report).alias("report"), segment.cast("string").alias("segment"),
@@ -147,59 +152,93 @@ def kpi_report(accounts: DataFrame) -> DataFrame:
     ]
     means = [row("means", F.lit(f"avg_{c}"), F.col("churn"), F.col(f"avg_{c}")) for c in S.KEY_METRICS]
     gid = F.col("_gid")
-    rows = F.when(gid == F.lit(gid_for([])), F.array(*kpi)).when(
-        gid == F.lit(gid_for(["churn"])), F.array(*means)
+    rows = F.when(gid == F.lit(_gid_for([], _KPI_COLS)), F.array(*kpi)).when(
+        gid == F.lit(_gid_for(["churn"], _KPI_COLS)), F.array(*means)
     )
     for k in _SEGMENT_KEYS:
-        rows = rows.when(gid == F.lit(gid_for([k, "churn"])), F.array(row(k, F.col(k), F.col("churn"), F.col("_n"))))
+        rows = rows.when(gid == F.lit(_gid_for([k, "churn"], _KPI_COLS)),
+                         F.array(row(k, F.col(k), F.col("churn"), F.col("_n"))))
     return grouped.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def kpi_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPI job: the long-form report, plus the read schema and the top-20 segment views."""
-    accounts = read_accounts(spark, data_dir)
-    return kpi_report(accounts)
+def kpi_report(accounts: DataFrame) -> DataFrame:
+    """Headline KPIs, segment counts and metric means by label, in long form, in one pass."""
+    return kpi_long_form(kpi_breakdowns(accounts))
+
+
+def top_from_breakdowns(grouped: DataFrame, key: str, k: int = 20) -> DataFrame:
+    """The k largest (key, churn) segments of the breakdowns, ranked as `top_segments` ranks."""
+    counts = grouped.where(F.col("_gid") == F.lit(_gid_for([key, "churn"], _KPI_COLS))).select(
+        key, "churn", F.col("_n").alias("count")
+    )
+    order = [F.col("count").desc(), F.col(key).asc_nulls_first(), F.col("churn").asc_nulls_first()]
+    top = counts.orderBy(*order).limit(k)
+    # The window below spans at most k rows.
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def kpi_side_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """What the KPI job shows beside its report: the read schema and the 20 largest
-    state and area-code segments."""
+def kpi_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI job: one grouping-sets pass over the accounts, published as CSV reports.
+
+    Besides the long-form report it publishes the schema the read produced and the 20
+    largest state and area-code segments, all derived from the same checkpointed
+    breakdowns without reading the accounts again. Returns the long-form report.
+    """
+    out = dataset_dir(spark, data_dir, "kpi_report")
     accounts = read_accounts(spark, data_dir)
-    return {
+    grouped = kpi_breakdowns(accounts).checkpoint(eager=True)
+    reports = {
+        "kpis": kpi_long_form(grouped),
         "schema": schema_report(accounts),
-        "top_states": segments.top_segments(accounts, ["state"], 20),
-        "top_area_codes": segments.top_segments(accounts, ["area_code"], 20),
+        "top_states": top_from_breakdowns(grouped, "state", 20),
+        "top_area_codes": top_from_breakdowns(grouped, "area_code", 20),
     }
+    for name, df in reports.items():
+        write_csv(df, posixpath.join(out, name), mode="overwrite")
+    return reports["kpis"]
 
 
 # --- model ----------------------------------------------------------------------------
 
-def model_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The model job's reports: usage and service-call segments and label correlations,
-    computed with the label already encoded."""
-    table = read_accounts(spark, data_dir).select(
-        *S.ACCOUNT_COLUMNS,
-        E.total(S.MINS).alias("total_mins"),
-        E.total(S.CHARGES).alias("total_charge"),
+def model_reports(accounts: DataFrame) -> dict[str, DataFrame]:
+    """The model job's exploratory reports, with the label encoded before correlating.
+
+    Both bucket breakdowns come from one grouping-sets pass; the correlations from one
+    long-form aggregation.
+    """
+    table = accounts.select(
+        *S.ACCOUNT_COLUMNS, E.total(S.MINS).alias("total_mins"), E.total(S.CHARGES).alias("total_charge")
     )
+    buckets = ["usage_category", "custserv_category"]
     bucketed = table.select(
         E.usage_category("total_mins").alias("usage_category"),
         E.custserv_category("custserv_calls").alias("custserv_category"),
         "churn",
     )
+    grouped = bucketed.groupingSets([[b, "churn"] for b in buckets], *buckets, "churn").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("count")
+    )
+    cols = buckets + ["churn"]
     labelled = prepare.encode_label(table)
     return {
-        "churn_by_usage_category": segments.segment_counts(bucketed, ["usage_category"]),
-        "churn_by_custserv_category": segments.segment_counts(bucketed, ["custserv_category"]),
+        "churn_by_usage_category": grouped.where(F.col("_gid") == F.lit(_gid_for(["usage_category", "churn"], cols)))
+        .select("usage_category", "churn", "count"),
+        "churn_by_custserv_category": grouped.where(
+            F.col("_gid") == F.lit(_gid_for(["custserv_category", "churn"], cols))
+        ).select("custserv_category", "churn", "count"),
         "corr_pairwise": profiling.label_correlations(labelled, S.CORR_FEATURES, nulls="skip"),
     }
 
 
 def model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the keyed training side, score the held-out side and report the exact AUC.
+    """Model job: publish the exploratory reports, fit on the keyed training side, score the
+    held-out side and report the exact AUC of its margins.
 
-    One row: training and held-out model rows and the AUC of the held-out margins.
+    Returns one row: training and held-out model rows and the AUC.
     """
+    out = dataset_dir(spark, data_dir, "model_report")
+    for name, df in model_reports(read_accounts(spark, data_dir)).items():
+        write_csv(df, posixpath.join(out, name), mode="overwrite")
     fitted = FittedChurnModel(spark, data_dir)
     scored = fitted.scored_test()
     auc = M.roc_auc(scored, "margin", "churn", num_bins=0)
@@ -207,9 +246,10 @@ def model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("is_train")).alias("train_rows"),
         F.count_if(~F.col("is_train")).alias("test_rows"),
     )
-    out = counts.withColumn("auc", F.lit(auc).cast("double")).checkpoint(eager=True)
+    result = counts.withColumn("auc", F.lit(auc).cast("double")).checkpoint(eager=True)
     fitted.release()
-    return out
+    write_csv(result, posixpath.join(out, "evaluation"), mode="overwrite")
+    return result
 
 
 # --- daily snapshots ------------------------------------------------------------------

@@ -31,10 +31,12 @@ from retention import schema as S
 from retention.functions import expressions as E
 
 BOM = "\ufeff"
-# A comma is outside quotes when an even number of quotes precedes it. Java regex has no
-# unbounded look-behind, so the line is reversed and split where an even number of
-# quotes follows, then every piece is reversed back.
-_SPLIT_REVERSED = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field, preceded by its comma: quoted segments and other characters up to the next
+# comma outside quotes; an opening quote that never closes runs to the end of the line.
+# Matched left to right, this gives the fields of "split at commas outside quotes".
+_FIELD = ',((?:"[^"]*"|[^,"])*(?:"[^"]*\\z)?)'
+# Marks field starts in the fast path; lines that already hold it take the exact path.
+_MARK = "\u0001"
 _EXTRACT_DATE = r"extract_date=(\d{4}-\d{2}-\d{2})"
 
 # Broadcast the per-file header table only below this many files.
@@ -45,9 +47,18 @@ QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "field_count", "expected
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line: split at commas outside double quotes, quotes removed."""
-    pieces = F.split(F.reverse(text), _SPLIT_REVERSED, -1)
-    return F.transform(F.reverse(pieces), lambda p: F.replace(F.reverse(p), F.lit('"'), F.lit("")))
+    """Fields of a CSV line: split at commas outside double quotes, quotes removed.
+
+    Each field is matched with its leading comma (the line gets one in front), marked,
+    stripped of quotes and split at the marks: linear regex work and no per-element
+    lambda. A line that already contains the mark character is split by extracting the
+    matches instead.
+    """
+    led = F.concat(F.lit(","), text)
+    marked = F.regexp_replace(led, _FIELD, _MARK + "$1")
+    fast = F.slice(F.split(F.replace(marked, F.lit('"'), F.lit("")), _MARK, -1), 2, 1 << 20)
+    exact = F.transform(F.regexp_extract_all(led, F.lit(_FIELD), 1), lambda p: F.replace(p, F.lit('"'), F.lit("")))
+    return F.when(F.instr(text, _MARK) > 0, exact).otherwise(fast)
 
 
 def strip_cr(line: Column) -> Column:
@@ -120,7 +131,7 @@ def _raw_cell(name: str) -> Column:
     """The text cell of a snake_case column, by position in the line's own layout."""
     pos = S.ACCOUNT_COLUMNS.index(name) + 1  # 1-based position in the 22-field layout
     index = F.lit(pos) - (F.lit(len(S.RAW_NAMES)) - F.col("layout"))
-    cell = F.when(index >= F.lit(1), F.element_at(F.col("fields"), index.cast("int")))
+    cell = F.when(index >= F.lit(1), F.try_element_at(F.col("fields"), index.cast("int")))
     return F.nullif(cell, F.lit(""))
 
 
