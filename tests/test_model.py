@@ -77,3 +77,34 @@ def test_split_is_stable_and_complete(spark):
     assert per_customer.where("k > 1").count() == 0
     share = dict(map(tuple, a))[True] / df.count()
     assert 0.65 < share < 0.75
+
+
+def test_scoring_latest_ranks_current_customers(spark):
+    from retention.plans import modeling
+    from tests.compare import duck_rows
+
+    folder = data_dir("sf0.01")
+    got = modeling.churn_scoring_latest(spark, folder).toPandas()
+    _, current = duck_rows("""
+        SELECT customer_id FROM subscriber_accounts WHERE customer_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extract_date DESC, loaded_at DESC) = 1
+          AND churn IS DISTINCT FROM 'True.'
+          AND account_length IS NOT NULL AND custserv_calls IS NOT NULL AND day_mins IS NOT NULL
+          AND eve_mins IS NOT NULL AND night_mins IS NOT NULL AND intl_mins IS NOT NULL
+          AND day_charge IS NOT NULL AND eve_charge IS NOT NULL AND night_charge IS NOT NULL
+          AND intl_charge IS NOT NULL""", folder)
+    assert sorted(got.customer_id) == sorted(c for (c,) in current)
+    ordered = got.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    assert list(ordered.risk_rank) == list(range(1, len(got) + 1))
+
+
+def test_confusion_matches_scores(spark):
+    from retention.plans import modeling
+
+    folder = data_dir("sf0.01")
+    scores = modeling.logreg_score(spark, folder).toPandas()
+    got = {(r.actual, r.predicted): r["count"] for r in modeling.confusion_matrix(spark, folder).collect()}
+    expected = scores.groupby(["churn", "prediction"]).size().to_dict()
+    assert got == {(int(a), int(p)): int(n) for (a, p), n in expected.items()}
+    assert ((scores.probability > 0.5).astype(int) == scores.prediction).all()
+    assert np.allclose(1 / (1 + np.exp(-scores.margin)), scores.probability)
