@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -21,8 +20,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
