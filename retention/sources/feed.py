@@ -62,7 +62,8 @@ def split_fields(text: Column) -> Column:
 
 
 def strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    """The line less one trailing carriage return (`\\z`: only at the very end)."""
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _layout_of(names: Column) -> Column:

@@ -31,6 +31,7 @@ ODD_LINES = [
     ("landing/accounts/extract_date=2025-03-14/a.csv", 10, "," + GOOD21.replace('"KS"', '"K\u0001S"')),
     ("landing/accounts/extract_date=2025-03-14/a.csv", 11, "," + GOOD21.replace('no,yes', 'n"o,y"es')),
     ("landing/accounts/extract_date=2025-03-14/a.csv", 12, "C012," + GOOD21.replace("2.70", '2.7"0,x')),
+    ("landing/accounts/extract_date=2025-03-14/a.csv", 13, "C013," + GOOD21 + "\r\r"),
     ("landing/accounts/extract_date=2025-03-15/b.csv", 1, H21),
     ("landing/accounts/extract_date=2025-03-15/b.csv", 2, GOOD21),
     ("landing/accounts/extract_date=2025-03-15/b.csv", 3, GOOD21.replace("128", "-7").replace("2.70", "-1.0")),
@@ -89,13 +90,14 @@ def test_odd_lines(spark):
     typed, quarantined, bad = _check(spark, _lines_df(spark, ODD_LINES))
     assert {q[5] for q in quarantined} == {"too_few_fields", "too_many_fields", "unknown_header"}
     assert ("landing/accounts/extract_date=2025-03-14/a.csv", 3, "day_mins", "12,5") in bad
-    assert len(typed) == 8
+    assert len(typed) == 9
+    assert [r["churn"] for r in typed if r["customer_id"] == "C013"] == ["False.\r"]
 
 
 def test_odd_lines_layout_check(spark):
     rows = {r.file_name.rsplit("/", 1)[1]: r for r in feed.layout_check(_lines_df(spark, ODD_LINES)).collect()}
     a = rows["a.csv"]
-    assert (a.is_csv, a.layout, a.has_bom, a.crlf, a.data_lines, a.malformed_lines) == (True, 22, True, True, 10, 4)
+    assert (a.is_csv, a.layout, a.has_bom, a.crlf, a.data_lines, a.malformed_lines) == (True, 22, True, True, 11, 4)
     b = rows["b.csv"]
     assert (b.layout, b.has_bom, b.crlf, b.data_lines, b.malformed_lines) == (21, False, False, 2, 0)
     assert (rows["c.csv"].layout, rows["c.csv"].malformed_lines) == (None, 1)
