@@ -304,3 +304,53 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     report = labelled.groupBy("churn").agg(F.count(F.lit(1)).alias("count"))
     write_csv(report, path, mode="overwrite")
     return read_csv(spark, path, _DISTRIBUTION_SCHEMA)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+
+def _eda_sql() -> str:
+    from retention.plans import accounts, profiles
+
+    text = [c for c in S.TEXT_COLUMNS if c not in S.PLANS + ["churn"]]
+    text_list = ", ".join(f"'{c}'" for c in text)
+    numeric_list = ", ".join(f"'{c}'" for c in S.NUMERIC)
+    parts = [f"SELECT 'summary' AS report, column_name AS subject, 'count' AS statistic, CAST(count AS DOUBLE) AS value FROM s"]
+    parts += [f"SELECT 'summary', column_name, '{st}', {st} FROM s" for st in ("mean", "stddev")]
+    parts += [f"SELECT 'summary', column_name, '{st}', {col} FROM s WHERE column_name NOT IN ({text_list})"
+              for st, col in (("min", "min_num"), ("max", "max_num"))]
+    parts.append("SELECT 'distribution', CAST(churn AS VARCHAR), 'count', CAST(count AS DOUBLE) FROM dist")
+    parts += [f"SELECT 'profile', column_name, '{st}', {col} FROM s WHERE column_name IN ({numeric_list})"
+              for st, col in (("avg", "mean"), ("min", "min_num"), ("max", "max_num"), ("stddev", "stddev"))]
+    parts.append("SELECT 'correlation', feature, 'correlation', correlation FROM corr")
+    return (
+        f"WITH s AS ({profiles.DESCRIBE_SUMMARY_SQL}),\n"
+        f"dist AS ({accounts.CLASS_DISTRIBUTION_SQL}),\n"
+        f"corr AS ({profiles.CORR_ZERO_FILLED_SQL})\n"
+        + "\nUNION ALL ".join(parts)
+    )
+
+
+def _kpi_sql() -> str:
+    rate = "(count(*) FILTER (WHERE churn = 'True.'))::DOUBLE / count(*)"
+    parts = [
+        "SELECT 'kpi' AS report, 'total_customers' AS segment, CAST(NULL AS VARCHAR) AS churn, "
+        "CAST(count(*) AS DOUBLE) AS value FROM subscriber_accounts",
+        "SELECT 'kpi', 'churned_customers', NULL, CAST(count(*) FILTER (WHERE churn = 'True.') AS DOUBLE) "
+        "FROM subscriber_accounts",
+        f"SELECT 'kpi', 'churn_rate', NULL, CASE WHEN count(*) = 0 THEN NULL ELSE {rate} END FROM subscriber_accounts",
+        f"SELECT 'kpi', 'churn_pct', NULL, round(CASE WHEN count(*) = 0 THEN NULL ELSE {rate} END * 100, 2) "
+        "FROM subscriber_accounts",
+    ]
+    parts += [f"SELECT '{k}', {k}, churn, CAST(count(*) AS DOUBLE) FROM subscriber_accounts GROUP BY {k}, churn"
+              for k in _SEGMENT_KEYS]
+    parts += [f"SELECT 'means', 'avg_{c}', churn, avg({c}) FROM subscriber_accounts GROUP BY churn"
+              for c in S.KEY_METRICS]
+    return "\nUNION ALL ".join(parts)
+
+
+EDA_REPORT_JOB_SQL = _eda_sql()
+KPI_REPORT_JOB_SQL = _kpi_sql()
+REPORT_CSV_ROUNDTRIP_SQL = """
+SELECT CAST(CASE WHEN churn = 'True.' THEN 1 ELSE 0 END AS INTEGER) AS churn, CAST(count(*) AS BIGINT) AS count
+FROM subscriber_accounts GROUP BY 1
+"""
