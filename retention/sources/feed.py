@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from retention import schema as S
 from retention.functions import expressions as E
+from retention.sources.tables import checkpoint_root
 
 BOM = "\ufeff"
 # One field, preceded by its comma: quoted segments and other characters up to the next
@@ -101,6 +102,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _attach(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join each data line to its file's layout.
+
+    The header table (one small row per file) is computed once and checkpointed to the
+    shared checkpoint folder: its row count then decides on a broadcast, and the join
+    reads it back instead of scanning the lines again.
+    """
+    checkpoint_root(lines.sparkSession)
+    headers = headers.checkpoint(eager=True)
     n_files = headers.count()
     small = F.broadcast(headers) if n_files <= HEADER_BROADCAST_MAX_ROWS else headers
     return lines.join(small, "file_name", "left")
