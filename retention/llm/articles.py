@@ -134,8 +134,9 @@ def extract(pages: DataFrame) -> DataFrame:
     empty table. Sorting by URL splits a host of any size over many tasks; neighbours are sought within a task.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    rows = pages.select(F.struct("*").alias("row"), F.coalesce("html", F.lit("")).alias("html"), address.alias("address"))
-    schema = rows.select("row").schema.add("text", "string")
+    others = [name for name in pages.columns if name.lower() not in ("html", "text")]
+    rows = pages.select(F.struct(*(pages[name] for name in others)).alias("row"), "html", address.alias("address"))
+    schema = rows.select("row", "html").schema.add("text", "string")
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, page = None, None
@@ -147,13 +148,14 @@ def extract(pages: DataFrame) -> DataFrame:
             yield _extracted(before, page, None)
 
     text = rows.repartitionByRange("address").sortWithinPartitions("address").mapInArrow(differ, schema)
-    return text.select(*(F.col("row").getField(name).alias(name) for name in pages.columns if name.lower() != "text"), "text")
+    return text.select(
+        *(F.col("html") if name.lower() == "html" else F.col("row").getField(name).alias(name) for name in pages.columns if name.lower() != "text"), "text")
 
 
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, str, list]]:
     for batch in batches:
         for k, (html, address) in enumerate(zip(batch["html"].to_pylist(), batch["address"].to_pylist(), strict=True)):
-            yield batch.slice(k, 1), address, page_lines(html)
+            yield batch.slice(k, 1), address, page_lines(html or "")
 
 
 def _extracted(before, page, after) -> pa.RecordBatch:
@@ -161,4 +163,4 @@ def _extracted(before, page, after) -> pa.RecordBatch:
     host = address.split("/", 1)[0]
     near = [other for other in (before, after) if other and other[1].split("/", 1)[0] == host]
     best = max(near, key=lambda other: len(commonprefix([address, other[1]])), default=(None, "", []))
-    return pa.RecordBatch.from_arrays([row["row"], pa.array([article_text(lines, best[2])])], ["row", "text"])
+    return pa.RecordBatch.from_arrays([row["row"], row["html"], pa.array([article_text(lines, best[2])])], ["row", "html", "text"])
