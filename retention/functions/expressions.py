@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from retention import schema as S
 
 # An int cell is an optional minus and digits; a double cell may add a point and digits.
-INT_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# `\z` is the very end: `$` would let a final line break through.
+INT_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A text value counts as a number in summaries when, trimmed, it is a plain decimal.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col(c: str | Column) -> Column:
@@ -114,4 +115,25 @@ def day_start(d: str | Column) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from start to end as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3.6e9)
+    return _microseconds(end - start).cast("double") / F.lit(3.6e9)
+
+
+def _microseconds(span: Column) -> Column:
+    """The length of the time between two timestamps without zone, which no clock change alters."""
+    hours = F.extract(F.lit("DAY"), span) * 24 + F.extract(F.lit("HOUR"), span)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), span)
+    return (minutes.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), span) * 1_000_000).cast("long"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def clock_to_instant(local: Column) -> Column:
+    """A local time as the instant when clocks in UTC show it, whatever the session's time zone."""
+    return F.timestamp_micros(_microseconds(local - _epoch()))
+
+
+def instant_to_clock(instant: Column) -> Column:
+    """The inverse of `clock_to_instant`, to the second."""
+    return _epoch() + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))

@@ -136,6 +136,13 @@ def roc_auc(scored: DataFrame, score_col: str, label: str = "churn", num_bins: i
     return float(evaluator.evaluate(data))
 
 
+def binned(scored: DataFrame, score_col: str, bins: int) -> DataFrame:
+    """The scores rounded down to at most `bins` values, evenly spaced over their range."""
+    ends = scored.agg(F.min(score_col).cast("double").alias("_low"), F.max(score_col).cast("double").alias("_high"))
+    place = F.least(F.floor(F.try_divide(F.col(score_col) - F.col("_low"), F.col("_high") - F.col("_low")) * bins), F.lit(bins - 1))
+    return scored.join(F.broadcast(ends)).withColumn(score_col, F.coalesce(place, F.lit(0)).cast("double")).drop("_low", "_high")
+
+
 def auc_report(scored: DataFrame, score_col: str, label: str = "churn", num_bins: int = 0) -> DataFrame:
     """One row: positives, negatives and the AUC of `score_col` (NULL if a class is empty)."""
     auc = roc_auc(scored, score_col, label, num_bins)

@@ -124,7 +124,8 @@ def latest_per_key(df: DataFrame, key: str = "customer_id",
 def label_changes(df: DataFrame, key: str = "customer_id", positive: str = S.CHURN_YES) -> DataFrame:
     """Customers whose encoded label differs between their first and latest delivery.
 
-    First and latest are by (extract_date, loaded_at), the label breaking exact ties.
+    First and latest are by (extract_date, loaded_at), the label breaking exact ties. Rows
+    that all came at one time are one delivery and no change.
     One `min_by`/`max_by` aggregation per customer, so partial aggregation keeps one
     candidate per customer and task before the shuffle.
     """
@@ -132,10 +133,11 @@ def label_changes(df: DataFrame, key: str = "customer_id", positive: str = S.CHU
     order = F.struct(F.col("extract_date"), F.col("loaded_at"), label)
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.min_by(F.struct(F.col("extract_date"), label.alias("churn")), order).alias("_first"),
-        F.max_by(F.struct(F.col("extract_date"), label.alias("churn")), order).alias("_latest"),
+        F.min_by(F.struct(F.col("extract_date"), "loaded_at", label.alias("churn")), order).alias("_first"),
+        F.max_by(F.struct(F.col("extract_date"), "loaded_at", label.alias("churn")), order).alias("_latest"),
     )
-    return per_key.where(F.col("_first.churn") != F.col("_latest.churn")).select(
+    later = ~(F.col("_first.extract_date").eqNullSafe(F.col("_latest.extract_date")) & F.col("_first.loaded_at").eqNullSafe(F.col("_latest.loaded_at")))
+    return per_key.where(later & (F.col("_first.churn") != F.col("_latest.churn"))).select(
         key,
         "deliveries",
         F.col("_first.extract_date").alias("first_extract"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retention.sources.tables import checkpoint_root
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -28,6 +30,7 @@ def row_number_global(df: DataFrame, order: list[Column], name: str,
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # The checkpoint fixes partition contents and order, so the counts and the row
     # indices below see the same rows, and it survives the loss of an executor.
+    checkpoint_root(spark)
     ordered = ordered.checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = sorted(

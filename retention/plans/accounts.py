@@ -149,12 +149,15 @@ def latest_account_per_customer(spark: SparkSession, data_dir: str) -> DataFrame
 
     The table is keyed by customer_id; each run merges the new rows with the table's
     previous version (latest extract, then latest load, wins) and writes the result as
-    the new version.
+    the new version. Customers that only earlier deliveries held stay in the table; the
+    rows returned are those of the customers in this one.
     """
     from retention.sources.versioned import upsert_latest
 
     path = dataset_dir(spark, data_dir, "current_accounts")
-    return upsert_latest(spark, read_accounts(spark, data_dir), path)
+    accounts = read_accounts(spark, data_dir)
+    current = upsert_latest(spark, accounts, path)
+    return current.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi").select(*S.STORED_COLUMNS)
 
 
 LATEST_ACCOUNT_PER_CUSTOMER_SQL = f"""

@@ -108,8 +108,7 @@ def _sql_list(names: list[str]) -> str:
 
 
 _SPLIT_SQL = (
-    "list_transform(regexp_extract_all(',' || {t}, '" + feed._FIELD.replace("'", "''")
-    + "', 1), lambda x: replace(x, '\"', ''))"
+    """list_transform(regexp_extract_all(',' || {t}, ',((?:"[^"]*"|[^,"])*(?:"[^"]*\\z)?)', 1), lambda x: replace(x, '"', ''))"""
 )
 
 # Every data line of every CSV file with its fields and its file's layout.

@@ -18,7 +18,7 @@ from retention.operators import model as M
 from retention.operators import prepare, profiling, timeline
 from retention.plans.modeling import FittedChurnModel
 from retention.sources.csv_files import read_csv, schema_report, write_csv, write_partitions
-from retention.sources.tables import dataset_dir, read_accounts
+from retention.sources.tables import checkpoint_root, dataset_dir, read_accounts
 
 # --- EDA ------------------------------------------------------------------------------
 
@@ -33,6 +33,7 @@ def eda_reports(accounts: DataFrame) -> dict[str, DataFrame]:
     aggregate gives the text extremes; both small results are checkpointed, so the
     reports are shaped without reading the table again.
     """
+    checkpoint_root(accounts.sparkSession)
     cleaned = prepare.cleaned_numbers(accounts)
     types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
     text = [c for c in DESCRIBE_COLUMNS if types[c] == "string"]
@@ -97,7 +98,7 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv(df, posixpath.join(out, name), mode="overwrite")
     profile_schema = reports["profile"].schema
     published = {
-        "summary": read_csv(spark, posixpath.join(out, "summary"), _SUMMARY_SCHEMA),
+        "summary": read_csv(spark, posixpath.join(out, "summary"), _SUMMARY_SCHEMA, multi_line=True),
         "distribution": read_csv(spark, posixpath.join(out, "distribution"), _DISTRIBUTION_SCHEMA),
         "profile": read_csv(spark, posixpath.join(out, "profile"), profile_schema),
         "correlation": read_csv(spark, posixpath.join(out, "correlation"), _CORRELATION_SCHEMA),
@@ -272,9 +273,10 @@ def daily_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     partition overwrite, so rerunning any date replaces only its partition.
     """
     path = dataset_dir(spark, data_dir, "daily_kpi_snapshots")
-    snapshots = timeline.cumulative_kpis(read_accounts(spark, data_dir))
+    snapshots = timeline.cumulative_kpis(read_accounts(spark, data_dir)).checkpoint()
     write_partitions(snapshots, path, "run_date")
-    back = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    # Dates that only an earlier run had keep their partition but are not part of this run.
+    back = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).join(snapshots.select("run_date"), "run_date", "left_semi")
     return back.select("run_date", "total_customers", "churned_customers", "churn_rate")
 
 

@@ -11,7 +11,7 @@ from retention.operators import model as M
 from retention.operators import prepare
 from retention.operators.ranking import row_number_global
 from retention.sources.csv_files import replace_table
-from retention.sources.tables import dataset_dir, read_accounts
+from retention.sources.tables import checkpoint_root, dataset_dir, read_accounts
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ class FittedChurnModel:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, solver: str = "irls"):
+        checkpoint_root(spark)
         rows = M.with_split(M.model_rows(read_accounts(spark, data_dir)))
         self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.rows.where(F.col("is_train"))
@@ -75,12 +76,16 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = FittedChurnModel(spark, data_dir)
     scored = fitted.scored_test().select(*S.ROW_ID, "churn", "margin", "probability", "prediction")
-    return replace_table(scored, dataset_dir(spark, data_dir, "logreg_score"))
+    table = replace_table(scored, dataset_dir(spark, data_dir, "logreg_score"))
+    fitted.release()
+    return table
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = FittedChurnModel(spark, data_dir)
-    return M.confusion(fitted.scored_test())
+    counts = M.confusion(fitted.scored_test()).checkpoint()
+    fitted.release()
+    return counts
 
 
 def _scored_by_total_mins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +101,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC of total minutes over about 1000 score thresholds, as the model job evaluates."""
-    return M.auc_report(_scored_by_total_mins(spark, data_dir), "total_mins", num_bins=1000)
+    """AUC of total minutes over at most 1000 score thresholds, as the model job evaluates."""
+    return M.auc_report(M.binned(_scored_by_total_mins(spark, data_dir), "total_mins", 1000), "total_mins")
 
 
 ROC_AUC_SQL = """

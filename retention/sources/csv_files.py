@@ -7,15 +7,16 @@ from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             glob: str = "*.csv") -> DataFrame:
+             glob: str = "*.csv", multi_line: bool = False) -> DataFrame:
     """Read the headered CSV files of a folder (only names matching `glob`).
 
     With a schema, fields bind by name against the header (`enforceSchema=False`), so a
     file whose header does not match fails instead of shifting values; a cell that does
     not parse is NULL. Without one, types are inferred by an extra pass over the data.
-    Header-only parts add no rows.
+    Header-only parts add no rows. Quotes inside quoted text are doubled. `multi_line` reads
+    text with line breaks back, at the price of one task for each file.
     """
-    reader = spark.read.option("header", True).option("pathGlobFilter", glob)
+    reader = spark.read.option("header", True).option("pathGlobFilter", glob).option("escape", '"').option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -30,7 +31,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_part
     whole report through one task.
     """
     out = df.coalesce(1) if single_part else df
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
 def schema_report(df: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ Rules, applied with built-in expressions only:
   and digits (for doubles, optionally a point and digits) is NULL.
 
 Every data line needs its file's layout. The per-file header table has one row per file;
-it is joined to the lines, broadcast when its row count is under a checked bound and
-shuffled on file_name (with AQE's skew-join split of large files) otherwise.
+Spark broadcasts it if it is small, and otherwise shuffles both sides on file_name
+(splitting large files that skew the join).
 """
 
 from __future__ import annotations
@@ -35,14 +35,12 @@ BOM = "\ufeff"
 # One field, preceded by its comma: quoted segments and other characters up to the next
 # comma outside quotes; an opening quote that never closes runs to the end of the line.
 # Matched left to right, this gives the fields of "split at commas outside quotes".
-_FIELD = ',((?:"[^"]*"|[^,"])*(?:"[^"]*\\z)?)'
+# Possessive repeats never step back, so a field of any length is matched in constant stack.
+_FIELD = ',((?:"[^"]*+"|[^,"]++)*+(?:"[^"]*+\\z)?)'
 # Marks field starts in the fast path; lines that already hold it take the exact path.
 _MARK = "\u0001"
 _EXTRACT_DATE = r"extract_date=(\d{4}-\d{2}-\d{2})"
 
-# Broadcast the per-file header table only below this many files.
-HEADER_BROADCAST_MAX_ROWS = 2_000_000
-
 INGEST_COLUMNS = ["source_file", "line_no", "extract_date"] + S.ACCOUNT_COLUMNS
 QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "field_count", "expected_count", "reason"]
 
@@ -57,7 +55,8 @@ def split_fields(text: Column) -> Column:
     """
     led = F.concat(F.lit(","), text)
     marked = F.regexp_replace(led, _FIELD, _MARK + "$1")
-    fast = F.slice(F.split(F.replace(marked, F.lit('"'), F.lit("")), _MARK, -1), 2, 1 << 20)
+    parts = F.split(F.replace(marked, F.lit('"'), F.lit("")), _MARK, -1)
+    fast = F.slice(parts, F.lit(2), F.size(parts))
     exact = F.transform(F.regexp_extract_all(led, F.lit(_FIELD), 1), lambda p: F.replace(p, F.lit('"'), F.lit("")))
     return F.when(F.instr(text, _MARK) > 0, exact).otherwise(fast)
 
@@ -105,14 +104,11 @@ def _attach(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Join each data line to its file's layout.
 
     The header table (one small row per file) is computed once and checkpointed to the
-    shared checkpoint folder: its row count then decides on a broadcast, and the join
-    reads it back instead of scanning the lines again.
+    shared checkpoint folder, and the join reads it back instead of scanning the lines
+    again. Spark broadcasts it or shuffles both sides by the size it finds at run time.
     """
     checkpoint_root(lines.sparkSession)
-    headers = headers.checkpoint(eager=True)
-    n_files = headers.count()
-    small = F.broadcast(headers) if n_files <= HEADER_BROADCAST_MAX_ROWS else headers
-    return lines.join(small, "file_name", "left")
+    return lines.join(headers.checkpoint(eager=True), "file_name", "left")
 
 
 @dataclass

@@ -58,8 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's own tables, under the cluster's shared checkpoint folder."""
-    return posixpath.join(checkpoint_root(spark).rstrip("/"), "retention", *parts)
+    """A folder for a job's own tables, under the cluster's shared checkpoint folder.
+
+    The folder `spark.checkpoint.dir` names is used as it is, so a later session finds the
+    tables again. (The context's own checkpoint folder below it is new in every session.)
+    """
+    root = checkpoint_root(spark)
+    return posixpath.join((spark.conf.get("spark.checkpoint.dir", None) or root).rstrip("/"), "retention", *parts)
 
 
 def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:

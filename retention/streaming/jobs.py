@@ -22,21 +22,25 @@ from retention.functions import expressions as E
 from retention.sources import feed
 from retention.sources.versioned import read_current, replace_version, upsert_latest
 
+# Spark skips files much older than the newest one; a copied file can carry any date since 1970.
+_ANY_AGE = "100000d"
+
 
 def account_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Account rows from Parquet files landing in a folder, oldest file first.
 
-    `event_time` is loaded_at as a zoned timestamp, the type Spark's watermarks and
-    time windows take; windows are turned back into local wall-clock times on output.
+    `event_time` is loaded_at as an instant, the type Spark's watermarks and time windows
+    take. It reads the clock as UTC, so windows start on the local hour and day in any session
+    time zone; they are turned back into local times on output. Files of any age are read.
     """
     rows = (
         spark.readStream.schema(S.STORED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", _ANY_AGE)
         .option("recursiveFileLookup", True)
         .parquet(landing)
     )
-    return rows.withColumn("event_time", F.col("loaded_at").cast("timestamp"))
+    return rows.withColumn("event_time", E.clock_to_instant(F.col("loaded_at")))
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -128,7 +132,7 @@ def start_hourly_loads(stream: DataFrame, out: str, checkpoint: str, trigger: di
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(F.col("churn") == F.lit(S.CHURN_YES)).alias("churned"),
         )
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "row_count", "churned")
+        .select(E.instant_to_clock(F.col("w.start")).alias("window_start"), "row_count", "churned")
     )
     writer = hourly.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: _merge_by_keys(df, out, ["window_start"], batch_id)
@@ -168,7 +172,7 @@ def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", _ANY_AGE)
         .option("recursiveFileLookup", True)
         .load(landing)
     )
@@ -195,11 +199,11 @@ def number_lines(batch: DataFrame, root_uri: str) -> DataFrame:
 
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = tagged.join(F.broadcast(blocks.select("file_path", "block_start", "_first", "_offset")),
+    numbered = tagged.join(blocks.select("file_path", "block_start", "_first", "_offset"),
                            ["file_path", "block_start"])
     prefix = root_uri.rstrip("/") + "/"
     return numbered.select(
-        F.when(F.col("file_path").startswith(prefix), F.substring("file_path", len(prefix) + 1, 1 << 20))
+        F.when(F.col("file_path").startswith(prefix), F.substring(F.col("file_path"), F.lit(len(prefix) + 1), F.length("file_path")))
         .otherwise(F.col("file_path")).alias("file_name"),
         (F.col("_id") - F.col("_first") + F.col("_offset") + 1).cast("int").alias("line_no"),
         "line",
