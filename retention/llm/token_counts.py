@@ -10,13 +10,15 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_KNOWN_WORDS = 500_000  # that a task remembers
 _CACHE = "tokenizer string, content binary, n_tokens long"
 
 
@@ -90,4 +92,15 @@ def _counter(model: bytes, is_json: bool):
     tokenizer = Tokenizer.from_str(model.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(found) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    count = lambda texts: [len(found) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # Where white space only parts words, a text has the tokens of its words, and most words have been seen before.
+    return partial(_by_word, count, {}) if _ignores_white_space(model) and count([" "]) == [0] else count
+
+
+def _by_word(count, known: dict[bytes, int], texts: list[str]) -> list[int]:
+    if len(known) > _KNOWN_WORDS:
+        known.clear()
+    words = [text.encode().split() for text in texts]
+    new = [*{*chain(*words)} - known.keys()]
+    known.update(zip(new, count([word.decode() for word in new]), strict=True))
+    return [sum(map(known.__getitem__, own)) for own in words]
