@@ -13,6 +13,8 @@ is dropped once the watermark on `loaded_at` passes the end of its window.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -201,9 +203,11 @@ def number_lines(batch: DataFrame, root_uri: str) -> DataFrame:
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = tagged.join(blocks.select("file_path", "block_start", "_first", "_offset"),
                            ["file_path", "block_start"])
-    prefix = root_uri.rstrip("/") + "/"
+    # Hadoop writes a local path as file:/ or file:///, depending on how it was given.
+    prefix = re.sub("^file:/+", "file:/", root_uri.rstrip("/")) + "/"
+    path = F.regexp_replace("file_path", "^file:/+", "file:/")
     return numbered.select(
-        F.when(F.col("file_path").startswith(prefix), F.substring(F.col("file_path"), F.lit(len(prefix) + 1), F.length("file_path")))
+        F.when(path.startswith(prefix), F.substring(path, F.lit(len(prefix) + 1), F.length(path)))
         .otherwise(F.col("file_path")).alias("file_name"),
         (F.col("_id") - F.col("_first") + F.col("_offset") + 1).cast("int").alias("line_no"),
         "line",
