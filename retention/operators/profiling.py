@@ -202,6 +202,10 @@ def approx_quantiles_by(df: DataFrame, value: str, by: str, probs: list[float],
     )
 
 
-def approx_distinct_by(df: DataFrame, value: str, by: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per group (relative std. error `rsd`)."""
-    return df.groupBy(by).agg(F.approx_count_distinct(F.col(value), rsd).alias(name))
+def approx_distinct_by(df: DataFrame, value: str, by: str, name: str, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values per group.
+
+    The relative standard error is about 1.04 / sqrt(2 ** precision), below 1% at 14. A sketch
+    grows with what its group holds, so many small groups take little memory.
+    """
+    return df.groupBy(by).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).alias(name))

@@ -3,18 +3,19 @@
 A window with an ORDER BY and no PARTITION BY moves every row into one task. Here the
 rows are range-partitioned on the full sort key instead (Spark samples the key, so a hot
 leading value is split by the later keys), sorted within partitions and checkpointed to
-the shared checkpoint folder. Each partition's row count then gives its offset, and a
-row's position is its offset plus its index inside the partition.
+the shared checkpoint folder. The row counts of the earlier partitions then give each
+partition's offset, and a row's position is its offset plus its index inside the partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention.sources.tables import checkpoint_root
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+_SALTS = 16
 
 
 def row_number_global(df: DataFrame, order: list[Column], name: str,
@@ -23,37 +24,34 @@ def row_number_global(df: DataFrame, order: list[Column], name: str,
 
     `order` should be a total order (add a unique key last) when positions must be
     reproducible. The number of range partitions defaults to the session's shuffle
-    partitions; only one count per partition reaches the driver.
+    partitions. The offsets are a table with one row per partition.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    kept = [c for c in df.columns if c != name]
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).select(*kept)
     # The checkpoint fixes partition contents and order, so the counts and the row
     # indices below see the same rows, and it survives the loss of an executor.
     checkpoint_root(spark)
-    ordered = ordered.checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = sorted(
-        (r["pid"], r["n"])
-        for r in ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    offsets, running = {}, 0
-    for p, c in counts:
-        offsets[p] = running
-        running += c
-    if not offsets:
-        return ordered.withColumn(name, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _INDEX_BITS)
-    return ordered.withColumn(name, (F.element_at(offset_map, pid) + local + 1).cast("bigint"))
+    place = F.monotonically_increasing_id()
+    placed = ordered.checkpoint(eager=True).withColumn("_place", place).withColumn(
+        "_part", F.shiftright("_place", _INDEX_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    index = F.col("_place").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
+    return placed.join(offsets, "_part").select(*kept, (F.col("_before") + index + 1).cast("bigint").alias(name))
 
 
 def dense_rank_global(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
     """Add `name`, the dense rank of `value` (equal values share a rank; no gaps).
 
-    Distinct values are numbered with `row_number_global`, then joined back on the value.
+    Distinct values are numbered with `row_number_global`, then joined back on the value. Each
+    rank is there once per salt, so rows that share one value are joined in several tasks.
     """
     values = df.select(value).where(F.col(value).isNotNull()).distinct()
     key = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = row_number_global(values, [key], name).select(value, F.col(name).cast("int").alias(name))
-    return df.join(ranked, on=value, how="left")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    ranked = row_number_global(values, [key], name).select(value, F.col(name).cast("int").alias(name), salts.alias("_salt"))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(_SALTS)).cast("int"))
+    return salted.join(ranked, on=[value, "_salt"], how="left").drop("_salt")

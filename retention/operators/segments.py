@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from retention import schema as S
 from retention.functions import expressions as E
 from retention.operators.ranking import dense_rank_global
+from retention.sources.tables import checkpoint_root
 
 
 def _is_churned(col: str = "churn", positive: str = S.CHURN_YES):
@@ -76,7 +77,9 @@ def state_churn_rank(df: DataFrame) -> DataFrame:
 
     Rows with a NULL state are left out of both the ranking and the share.
     """
-    rates = churn_rate_by(df.where(F.col("state").isNotNull()), "state")
+    checkpoint_root(df.sparkSession)
+    # Read once: the totals per state serve the share, the ranking and the result.
+    rates = churn_rate_by(df.where(F.col("state").isNotNull()), "state").checkpoint()
     total = rates.agg(F.sum("customers").alias("_rows")).withColumn("_k", F.lit(1))
     with_share = (
         rates.withColumn("_k", F.lit(1))

@@ -452,7 +452,7 @@ FROM subscriber_accounts GROUP BY extract_date
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_by(read_accounts(spark, data_dir), "customer_id", "state",
-                                        "distinct_customers", rsd=0.01)
+                                        "distinct_customers")
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ reports allow, publishes them, and returns one long-form table of what it publis
 from __future__ import annotations
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from retention.operators import model as M
 from retention.operators import prepare, profiling, timeline
 from retention.plans.modeling import FittedChurnModel
 from retention.sources.csv_files import read_csv, schema_report, write_csv, write_partitions
-from retention.sources.tables import checkpoint_root, dataset_dir, read_accounts
+from retention.sources.tables import checkpoint_root, dataset_dir, path_exists, read_accounts
 
 # --- EDA ------------------------------------------------------------------------------
 
@@ -36,8 +37,8 @@ def eda_reports(accounts: DataFrame) -> dict[str, DataFrame]:
     checkpoint_root(accounts.sparkSession)
     cleaned = prepare.cleaned_numbers(accounts)
     types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
-    text = [c for c in DESCRIBE_COLUMNS if types[c] == "string"]
-    stats = profiling.column_stats(cleaned, DESCRIBE_COLUMNS, label="churn").checkpoint(eager=True)
+    text = [c for c in cleaned.columns if types[c] == "string"]
+    stats = profiling.column_stats(cleaned, cleaned.columns, label="churn").checkpoint(eager=True)
     extremes = profiling.text_extremes(cleaned, text).checkpoint(eager=True)
     return {
         "summary": profiling.describe_from(stats, extremes, text),
@@ -123,11 +124,11 @@ _KPI_COLS = _SEGMENT_KEYS + ["churn"]
 def kpi_breakdowns(accounts: DataFrame) -> DataFrame:
     """Every KPI breakdown in one grouping-sets aggregation (one scan, one shuffle).
 
-    GROUPING SETS over (key, churn) for each segment key, (churn) for the metric means
-    and () for the headline counts; `_gid` tells the sets apart.
+    GROUPING SETS over (key, churn) for each segment key and (churn) for the metric means,
+    whose counts also make up the headline; `_gid` tells the sets apart.
     """
     churned = F.col("churn") == F.lit(S.CHURN_YES)
-    sets = [[k, "churn"] for k in _SEGMENT_KEYS] + [["churn"], []]
+    sets = [[k, "churn"] for k in _SEGMENT_KEYS] + [["churn"]]
     return accounts.groupingSets(sets, *_KPI_COLS).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("_n"),
@@ -137,7 +138,11 @@ def kpi_breakdowns(accounts: DataFrame) -> DataFrame:
 
 
 def kpi_long_form(grouped: DataFrame) -> DataFrame:
-    """The breakdowns as (report, segment, churn, value) rows."""
+    """The breakdowns as (report, segment, churn, value) rows.
+
+    The headline sums the counts by label, so an empty table still has one: no customers and
+    no rate.
+    """
     def row(report, segment, churn, value):
         return F.struct(
             F.lit(report).alias("report"), segment.cast("string").alias("segment"),
@@ -152,19 +157,14 @@ def kpi_long_form(grouped: DataFrame) -> DataFrame:
         row("kpi", F.lit("churn_pct"), F.lit(None), F.round(rate * F.lit(100.0), 2)),
     ]
     means = [row("means", F.lit(f"avg_{c}"), F.col("churn"), F.col(f"avg_{c}")) for c in S.KEY_METRICS]
-    gid = F.col("_gid")
-    rows = F.when(gid == F.lit(_gid_for([], _KPI_COLS)), F.array(*kpi)).when(
-        gid == F.lit(_gid_for(["churn"], _KPI_COLS)), F.array(*means)
-    )
+    by_label = F.col("_gid") == F.lit(_gid_for(["churn"], _KPI_COLS))
+    rows = F.when(by_label, F.array(*means))
     for k in _SEGMENT_KEYS:
-        rows = rows.when(gid == F.lit(_gid_for([k, "churn"], _KPI_COLS)),
+        rows = rows.when(F.col("_gid") == F.lit(_gid_for([k, "churn"], _KPI_COLS)),
                          F.array(row(k, F.col(k), F.col("churn"), F.col("_n"))))
-    return grouped.select(F.explode(rows).alias("r")).select("r.*")
-
-
-def kpi_report(accounts: DataFrame) -> DataFrame:
-    """Headline KPIs, segment counts and metric means by label, in long form, in one pass."""
-    return kpi_long_form(kpi_breakdowns(accounts))
+    headline = grouped.where(by_label).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_c")))
+    reports = headline.select(F.explode(F.array(*kpi)).alias("r")).unionByName(grouped.select(F.explode(rows).alias("r")))
+    return reports.select("r.*")
 
 
 def top_from_breakdowns(grouped: DataFrame, key: str, k: int = 20) -> DataFrame:
@@ -208,7 +208,7 @@ def model_reports(accounts: DataFrame) -> dict[str, DataFrame]:
     long-form aggregation.
     """
     table = accounts.select(
-        *S.ACCOUNT_COLUMNS, E.total(S.MINS).alias("total_mins"), E.total(S.CHARGES).alias("total_charge")
+        *S.fields_of(accounts.columns), E.total(S.MINS).alias("total_mins"), E.total(S.CHARGES).alias("total_charge")
     )
     buckets = ["usage_category", "custserv_category"]
     bucketed = table.select(
@@ -240,15 +240,13 @@ def model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = dataset_dir(spark, data_dir, "model_report")
     for name, df in model_reports(read_accounts(spark, data_dir)).items():
         write_csv(df, posixpath.join(out, name), mode="overwrite")
-    fitted = FittedChurnModel(spark, data_dir)
-    scored = fitted.scored_test()
-    auc = M.roc_auc(scored, "margin", "churn", num_bins=0)
-    counts = fitted.rows.agg(
-        F.count_if(F.col("is_train")).alias("train_rows"),
-        F.count_if(~F.col("is_train")).alias("test_rows"),
-    )
-    result = counts.withColumn("auc", F.lit(auc).cast("double")).checkpoint(eager=True)
-    fitted.release()
+    with FittedChurnModel(spark, data_dir) as fitted:
+        auc = M.roc_auc(fitted.scored_test(), "margin", "churn", num_bins=0)
+        counts = fitted.rows.agg(
+            F.count_if(F.col("is_train")).alias("train_rows"),
+            F.count_if(~F.col("is_train")).alias("test_rows"),
+        )
+        result = counts.withColumn("auc", F.lit(auc).cast("double")).checkpoint(eager=True)
     write_csv(result, posixpath.join(out, "evaluation"), mode="overwrite")
     return result
 
@@ -266,15 +264,22 @@ def publish_snapshot(spark: SparkSession, accounts: DataFrame, path: str, run_da
     write_partitions(timeline.snapshot_as_of(accounts, run_date), path, "run_date")
 
 
-def daily_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_snapshot(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The churn KPIs per run date over all rows delivered up to it, one partition per date.
 
-    All dates are computed together from daily totals (one pass) and written with dynamic
-    partition overwrite, so rerunning any date replaces only its partition.
+    All dates are computed together from daily totals (one pass). Only new dates and those
+    that late rows changed are written, with dynamic partition overwrite, so a rerun leaves
+    the other partitions alone. With `run_date`, only that date is published and returned.
     """
     path = dataset_dir(spark, data_dir, "daily_kpi_snapshots")
-    snapshots = timeline.cumulative_kpis(read_accounts(spark, data_dir)).checkpoint()
-    write_partitions(snapshots, path, "run_date")
+    snapshots = timeline.cumulative_kpis(read_accounts(spark, data_dir))
+    if run_date:
+        snapshots = snapshots.where(F.col("run_date") == F.lit(run_date))
+    snapshots = changed = snapshots.checkpoint()
+    if path_exists(spark, path):
+        published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+        changed = snapshots.join(published, snapshots.columns, "left_anti").checkpoint()
+    write_partitions(changed, path, "run_date")
     # Dates that only an earlier run had keep their partition but are not part of this run.
     back = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).join(snapshots.select("run_date"), "run_date", "left_semi")
     return back.select("run_date", "total_customers", "churned_customers", "churn_rate")

@@ -45,17 +45,21 @@ FROM subscriber_accounts WHERE customer_id IS NOT NULL
 class FittedChurnModel:
     """The model rows split by key, with the model fitted on the training side.
 
-    The model rows are persisted (memory, spilling to disk) while the fit makes its
-    passes; call `release()` when done.
+    The columns a fit and its scores need are persisted (memory, spilling to disk) while the
+    fit makes its passes. Use it in a `with` block, which releases them, or call `release()`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, solver: str = "irls"):
         checkpoint_root(spark)
         rows = M.with_split(M.model_rows(read_accounts(spark, data_dir)))
-        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = rows.select(*S.ROW_ID, *S.MODEL_FEATURES, "churn", "is_train").persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.rows.where(F.col("is_train"))
         self.test = self.rows.where(~F.col("is_train"))
-        self.model = M.fit(self.train, solver=solver)
+        try:
+            self.model = M.fit(self.train, solver=solver)
+        except Exception:
+            self.release()
+            raise
 
     def scored_test(self) -> DataFrame:
         return M.score(self.model, self.test)
@@ -63,29 +67,28 @@ class FittedChurnModel:
     def release(self) -> None:
         self.rows.unpersist()
 
+    def __enter__(self) -> FittedChurnModel:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = FittedChurnModel(spark, data_dir)
-    coef = M.coefficients(fitted.model)
-    # One row per feature, derived from the fit over the training rows.
-    out = spark.createDataFrame(coef, "feature string, coefficient double")
-    fitted.release()
-    return out
+    """The fitted coefficients and the intercept, one row for each."""
+    with FittedChurnModel(spark, data_dir) as fitted:
+        return spark.createDataFrame(M.coefficients(fitted.model), "feature string, coefficient double")
 
 
 def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = FittedChurnModel(spark, data_dir)
-    scored = fitted.scored_test().select(*S.ROW_ID, "churn", "margin", "probability", "prediction")
-    table = replace_table(scored, dataset_dir(spark, data_dir, "logreg_score"))
-    fitted.release()
-    return table
+    with FittedChurnModel(spark, data_dir) as fitted:
+        scored = fitted.scored_test().select(*S.ROW_ID, "churn", "margin", "probability", "prediction")
+        return replace_table(scored, dataset_dir(spark, data_dir, "logreg_score"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = FittedChurnModel(spark, data_dir)
-    counts = M.confusion(fitted.scored_test()).checkpoint()
-    fitted.release()
-    return counts
+    with FittedChurnModel(spark, data_dir) as fitted:
+        return M.confusion(fitted.scored_test()).checkpoint()
 
 
 def _scored_by_total_mins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,16 +127,13 @@ FROM c
 
 def churn_scoring_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores of every current, not yet churned customer, ranked; the table is replaced each run."""
-    fitted = FittedChurnModel(spark, data_dir)
     current = prepare.latest_per_key(read_accounts(spark, data_dir))
     candidates = M.model_rows(current).where(F.col("churn") == F.lit(0))
-    scored = M.score(fitted.model, candidates).select(
-        "customer_id", F.col("probability").alias("churn_probability")
-    )
+    with FittedChurnModel(spark, data_dir) as fitted:
+        model = fitted.model
+    scored = M.score(model, candidates).select("customer_id", F.col("probability").alias("churn_probability"))
     ranked = row_number_global(
         scored, [F.col("churn_probability").desc(), F.col("customer_id").asc()], "risk_rank"
     )
-    out = replace_table(ranked.select("customer_id", "churn_probability", "risk_rank"),
-                        dataset_dir(spark, data_dir, "churn_scores"))
-    fitted.release()
-    return out
+    return replace_table(ranked.select("customer_id", "churn_probability", "risk_rank"),
+                         dataset_dir(spark, data_dir, "churn_scores"))

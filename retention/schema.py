@@ -99,3 +99,8 @@ MODEL_FEATURES = [
 # Seed and share of the keyed train/test split.
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.7
+
+
+def fields_of(columns: list[str]) -> list[str]:
+    """The record fields among a table's columns, in layout order. The older layout has no customer_id."""
+    return [c for c in ACCOUNT_COLUMNS if c in columns or c != "customer_id"]

@@ -56,10 +56,6 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "p
     )
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of any earlier version and return it read back."""
     df.write.mode("overwrite").parquet(path)

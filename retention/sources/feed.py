@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -307,36 +306,21 @@ def inferred_rows(parsed: ParsedFeed, types: dict[str, str]) -> DataFrame:
 def first_copies(parsed: ParsedFeed) -> DataFrame:
     """Typed rows of well-formed lines whose text did not occur earlier in the same layout.
 
-    Earlier means smaller (file, line). A `min_by` aggregation per (layout, text) keeps the
-    first copy; partial aggregation collapses repeats before the shuffle.
+    Earlier means smaller (file, line). The smallest place per (layout, text) is kept, and
+    repeats collapse before the shuffle. Only the texts travel; their cells are parsed after it.
     """
-    typed = parsed.well_formed().select(
-        "layout",
-        "text",
-        F.struct(
-            F.col("file_name").alias("source_file"),
-            "line_no",
-            extract_date_of(F.col("file_name")).alias("extract_date"),
-            *[_typed_cell(c).alias(c) for c in S.ACCOUNT_COLUMNS],
-        ).alias("_row"),
-    )
-    firsts = typed.groupBy("layout", "text").agg(
-        F.min_by("_row", F.struct(F.col("_row.source_file"), F.col("_row.line_no"))).alias("_row")
-    )
-    return firsts.select("_row.*")
+    firsts = parsed.well_formed().groupBy("layout", "text").agg(F.min(F.struct("file_name", "line_no")).alias("_at"))
+    fields = split_fields(F.col("text")).alias("fields")
+    lines = firsts.select("_at.*", "layout", "text", fields, F.col("layout").alias("field_count"))
+    return typed_rows(ParsedFeed(lines))
 
 
 def ingest(lines: DataFrame, accounts_path: str, quarantine_path: str) -> None:
     """Write typed rows partitioned by extract_date and malformed lines to their own table.
 
-    The parsed lines are kept (memory, then disk) for the two writes; both writes
-    replace their tables, so a rerun gives the same tables.
+    Each write makes its own pass over the lines, which costs less than keeping their texts
+    and fields. Both writes replace their tables, so a rerun gives the same tables.
     """
     parsed = parse_feed(lines)
-    kept = parsed.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        p = ParsedFeed(kept)
-        typed_rows(p).write.mode("overwrite").partitionBy("extract_date").parquet(accounts_path)
-        quarantine(p).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        kept.unpersist()
+    typed_rows(parsed).write.mode("overwrite").partitionBy("extract_date").parquet(accounts_path)
+    quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)

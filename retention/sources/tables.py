@@ -7,7 +7,6 @@ import posixpath
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retention import schema as S
 
@@ -73,5 +72,12 @@ def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return work_dir(spark, f"{posixpath.basename(data_dir.rstrip('/'))}-{tag}", *parts)
 
 
-def with_columns_in_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = filesystem(spark, path)
+    return fs.exists(hadoop_path)

@@ -15,29 +15,25 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from retention.operators.prepare import latest_per_key
+from retention.sources.tables import filesystem
 
-_VERSION = re.compile(r"^version=(\d+)$")
-
-
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions under `path`, ascending."""
-    fs, root = _filesystem(spark, path)
+def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
+    fs, root = filesystem(spark, path)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
+        m = re.fullmatch(rf"{kind}=(\d+)", status.getPath().getName())
         if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions under `path`, ascending."""
+    return _committed(spark, path, "version")
+
+
 def version_path(path: str, version: int) -> str:
     return posixpath.join(path, f"version={version}")
 
@@ -50,6 +46,30 @@ def read_current(spark: SparkSession, path: str, before: int | None = None) -> D
     return spark.read.parquet(version_path(path, versions[-1]))
 
 
+def write_changes(updates: DataFrame, path: str, batch: int, key: str = "customer_id",
+                  order: list[str] = ["extract_date", "loaded_at"], compact_every: int = 20) -> None:
+    """Add a batch to the keyed table by writing its own latest rows only, to `<path>/changes=N/`.
+
+    Readers merge the newest version with the changes after it (`read_merged`). Every
+    `compact_every` batches the merged table is written as a version, which bounds what they
+    merge. A replayed batch writes the same changes, and the same version, again.
+    """
+    latest_per_key(updates, key, order).write.mode("overwrite").parquet(posixpath.join(path, f"changes={batch}"))
+    if (batch + 1) % compact_every == 0:
+        replace_version(read_merged(updates.sparkSession, path, key, order, batch), path, batch)
+
+
+def read_merged(spark: SparkSession, path: str, key: str = "customer_id",
+                order: list[str] = ["extract_date", "loaded_at"], batch: int | None = None) -> DataFrame:
+    """The keyed table after `batch` (by default the newest): the version before it and all changes since."""
+    versions = [v for v in committed_versions(spark, path) if batch is None or v < batch]
+    base = versions[-1] if versions else -1
+    since = [n for n in _committed(spark, path, "changes") if n > base and (batch is None or n <= batch)]
+    paths = [version_path(path, base)] * (base >= 0) + [posixpath.join(path, f"changes={n}") for n in since]
+    rows = spark.read.parquet(*paths)
+    return latest_per_key(rows, key, order) if since else rows
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: int | None = None,
                   key: str = "customer_id", order: list[str] = ["extract_date", "loaded_at"]) -> DataFrame:
     """Merge `updates` into the keyed table: per key, the row with the largest `order` wins.

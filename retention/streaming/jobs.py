@@ -3,6 +3,7 @@
 Every job reads a landing folder with the file stream source (files are taken oldest
 first, each exactly once, as recorded in the checkpoint) and writes its result table
 from `foreachBatch` as a numbered version: batch N writes version N from version N-1.
+(The current-accounts job writes only a batch's changes; readers merge them.)
 After a stop, Spark replays the unfinished batch with the same id and the same files,
 which rewrites the same version, so no row is lost or counted twice. Readers take the
 newest complete version.
@@ -15,14 +16,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retention import schema as S
 from retention.functions import expressions as E
 from retention.sources import feed
-from retention.sources.versioned import read_current, replace_version, upsert_latest
+from retention.sources.tables import filesystem
+from retention.sources.versioned import read_current, read_merged, replace_version, write_changes
 
 # Spark skips files much older than the newest one; a copied file can carry any date since 1970.
 _ANY_AGE = "100000d"
@@ -150,17 +152,22 @@ def read_hourly_loads(spark: SparkSession, out: str) -> DataFrame:
 
 # --- current accounts -----------------------------------------------------------------
 
-def start_latest_accounts(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each batch into the current-accounts table keyed by customer_id."""
+def start_latest_accounts(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                          compact_every: int = 20) -> StreamingQuery:
+    """Upsert each batch into the current-accounts table keyed by customer_id.
+
+    A batch writes its own customers only; the whole table is rewritten once every
+    `compact_every` batches.
+    """
     rows = stream.drop("event_time")
     writer = rows.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_latest(df.sparkSession, df, out, version=batch_id)
+        lambda df, batch_id: write_changes(df, out, batch_id, compact_every=compact_every)
     )
     return _run(writer, checkpoint, trigger)
 
 
 def read_latest_accounts(spark: SparkSession, out: str) -> DataFrame:
-    return read_current(spark, out).select(*S.STORED_COLUMNS)
+    return read_merged(spark, out).select(*S.STORED_COLUMNS)
 
 
 # --- delivery files -------------------------------------------------------------------
@@ -197,8 +204,6 @@ def number_lines(batch: DataFrame, root_uri: str) -> DataFrame:
     blocks = tagged.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
     )
-    from pyspark.sql import Window
-
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = tagged.join(blocks.select("file_path", "block_start", "_first", "_offset"),
@@ -233,13 +238,15 @@ def ingest_batch(lines: DataFrame, accounts: str, quarantined: str, batch_id: in
 def start_feed_ingest(spark: SparkSession, landing: str, accounts: str, quarantined: str, checkpoint: str,
                       files_per_batch: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """Ingest delivery files as they land: each file once, typed rows and quarantine appended."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(landing)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = filesystem(spark, landing)
     root_uri = fs.makeQualified(root).toUri().toString()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(number_lines(batch, root_uri), accounts, quarantined, batch_id)
+        lines = number_lines(batch, root_uri).persist()  # one batch, read for headers, rows and quarantine
+        try:
+            ingest_batch(lines, accounts, quarantined, batch_id)
+        finally:
+            lines.unpersist()
 
     writer = feed_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
     return _run(writer, checkpoint, trigger)

@@ -130,3 +130,15 @@ def test_header_names_normalize_once(spark):
     names = {(r.layout, r.position): r.column_name for r in rows}
     assert names[(22, 6)] == "intl_plan" and names[(21, 1)] == "state"
     assert all(S.normalize_name(r.column_name) == r.column_name for r in rows)
+
+
+def test_inferred_ingest_types_the_declared_rows(spark):
+    from retention.plans import feed as plans
+
+    folder = data_dir("sf0.001")
+    inferred, declared = plans.feed_ingest_inferred(spark, folder), plans.feed_ingest_declared(spark, folder)
+    types = {r["column_name"]: r["inferred_type"] for r in plans.feed_schema_report(spark, folder).collect()}
+    assert [f.dataType.simpleString() for f in inferred.schema[3:]] == [types[name] for name in S.RAW_NAMES]
+    place = ["source_file", "line_no", "extract_date", "state"]
+    ok, why = same_rows(inferred.select(*place).collect(), declared.select(*place).collect())
+    assert ok, why

@@ -108,3 +108,20 @@ def test_confusion_matches_scores(spark):
     assert got == {(int(a), int(p)): int(n) for (a, p), n in expected.items()}
     assert ((scores.probability > 0.5).astype(int) == scores.prediction).all()
     assert np.allclose(1 / (1 + np.exp(-scores.margin)), scores.probability)
+
+
+def test_solvers_agree(spark, fitted):
+    irls, lbfgs = (dict(M.coefficients(m)) for m in (fitted.model, M.fit(fitted.train, solver="lbfgs")))
+    assert list(irls) == [*S.MODEL_FEATURES, "intercept"]
+    scores = [M.score(m, fitted.test).select(*S.ROW_ID, F.round("probability", 4).alias("p"), "prediction")
+              for m in (fitted.model, M.fit(fitted.train, solver="lbfgs"))]
+    a, b = (s.agg(F.avg("p"), F.sum("prediction")).first() for s in scores)
+    assert a[0] == pytest.approx(b[0], abs=1e-3) and a[1] == b[1]
+    assert irls["custserv_calls"] == pytest.approx(lbfgs["custserv_calls"], abs=1e-3)
+
+
+def test_coefficients_query(spark, fitted):
+    from retention.plans import modeling
+
+    got = {r.feature: r.coefficient for r in modeling.logreg_fit(spark, data_dir("sf0.01")).collect()}
+    assert got == pytest.approx(dict(M.coefficients(fitted.model)), rel=1e-3, abs=1e-6)
