@@ -44,7 +44,8 @@ def with_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle) for text in as_bytes(texts)], pa.int64())
 
-    return docs.withColumn("simhash", simhash(F.col("text").cast("string")))
+    # Spark copies a deterministic function into the filters it derives from joins, and runs it again for them.
+    return docs.withColumn("simhash", simhash.asNondeterministic()(F.col("text").cast("string")))
 
 
 def near_copies(prints: DataFrame, radius: int = 3) -> DataFrame:
