@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from retention import schema as S
 from retention.functions import expressions as E
 from retention.operators import prepare, profiling, segments, timeline
-from retention.sources.csv_files import replace_table
 from retention.sources.tables import dataset_dir, read_accounts
+from retention.sources.versioned import replace_table, upsert_latest
 
 _ID = "customer_id, extract_date, loaded_at"
 _LABEL_SQL = "CAST(CASE WHEN churn = 'True.' THEN 1 ELSE 0 END AS INTEGER)"
@@ -152,8 +152,6 @@ def latest_account_per_customer(spark: SparkSession, data_dir: str) -> DataFrame
     the new version. Customers that only earlier deliveries held stay in the table; the
     rows returned are those of the customers in this one.
     """
-    from retention.sources.versioned import upsert_latest
-
     path = dataset_dir(spark, data_dir, "current_accounts")
     accounts = read_accounts(spark, data_dir)
     current = upsert_latest(spark, accounts, path)

@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 from retention import schema as S
 from retention.sources import feed
-from retention.sources.csv_files import replace_table
 from retention.sources.tables import dataset_dir, read_feed_lines
+from retention.sources.versioned import replace_table
 
 INGEST_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -22,23 +22,15 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def ingest_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return dataset_dir(spark, data_dir, "feed", "accounts"), dataset_dir(spark, data_dir, "feed", "quarantine")
-
-
-def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    accounts, quarantined = ingest_paths(spark, data_dir)
-    feed.ingest(read_feed_lines(spark, data_dir), accounts, quarantined)
-    return spark.read.schema(INGEST_SCHEMA).parquet(accounts).select(*feed.INGEST_COLUMNS)
-
-
 def feed_ingest_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the delivered CSV files, written partitioned by extract_date.
 
     Malformed lines go to the quarantine table in the same run. The returned rows are
     read back from the written table.
     """
-    return _ingested(spark, data_dir)
+    accounts, _ = feed.ingest(
+        read_feed_lines(spark, data_dir), dataset_dir(spark, data_dir, "feed", "accounts"), dataset_dir(spark, data_dir, "feed", "quarantine"))
+    return accounts.select(*feed.INGEST_COLUMNS)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from retention import schema as S
 from retention.operators import model as M
 from retention.operators import prepare
 from retention.operators.ranking import row_number_global
-from retention.sources.csv_files import replace_table
 from retention.sources.tables import checkpoint_root, dataset_dir, read_accounts
+from retention.sources.versioned import replace_table
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,3 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "p
         .format(fmt)
         .save(path)
     )
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of any earlier version and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

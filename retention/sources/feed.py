@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from retention import schema as S
 from retention.functions import expressions as E
 from retention.sources.tables import checkpoint_root
+from retention.sources.versioned import replace_table
 
 BOM = "\ufeff"
 # One field, preceded by its comma: quoted segments and other characters up to the next
@@ -315,12 +316,12 @@ def first_copies(parsed: ParsedFeed) -> DataFrame:
     return typed_rows(ParsedFeed(lines))
 
 
-def ingest(lines: DataFrame, accounts_path: str, quarantine_path: str) -> None:
-    """Write typed rows partitioned by extract_date and malformed lines to their own table.
+def ingest(lines: DataFrame, accounts_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write typed rows partitioned by extract_date and malformed lines to their own table; both are returned.
 
     Each write makes its own pass over the lines, which costs less than keeping their texts
     and fields. Both writes replace their tables, so a rerun gives the same tables.
     """
     parsed = parse_feed(lines)
-    typed_rows(parsed).write.mode("overwrite").partitionBy("extract_date").parquet(accounts_path)
-    quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
+    return (replace_table(typed_rows(parsed), accounts_path, ["extract_date"]),
+            replace_table(quarantine(parsed), quarantine_path))

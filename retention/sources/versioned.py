@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retention.operators.prepare import latest_per_key
 from retention.sources.tables import filesystem
 
+
 def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
     fs, root = filesystem(spark, path)
     if not fs.exists(root):
@@ -34,6 +36,10 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return _committed(spark, path, "version")
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    return max(committed_versions(spark, path), default=-1) + 1
+
+
 def version_path(path: str, version: int) -> str:
     return posixpath.join(path, f"version={version}")
 
@@ -78,8 +84,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: i
     arrive in. Returns the new version, read back.
     """
     if version is None:
-        existing = committed_versions(spark, path)
-        version = existing[-1] + 1 if existing else 0
+        version = _next_version(spark, path)
     current = read_current(spark, path, before=version)
     merged_input = updates if current is None else current.unionByName(updates.select(*current.columns))
     merged = latest_per_key(merged_input, key, order)
@@ -88,6 +93,17 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: i
     return spark.read.parquet(target)
 
 
-def replace_version(df: DataFrame, path: str, version: int) -> None:
+def replace_version(df: DataFrame, path: str, version: int, partition_by: Sequence[str] = ()) -> None:
     """Write `df` as version `version`, replacing a partial or earlier write of it."""
-    df.write.mode("overwrite").parquet(version_path(path, version))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(version_path(path, version))
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `df` as the table's next version and return it read back.
+
+    Readers see the earlier version until this one is complete, so a job that fails midway
+    leaves the table as it was, and rows returned by an earlier run can still be read.
+    """
+    version = _next_version(df.sparkSession, path)
+    replace_version(df, path, version, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(version_path(path, version)).select(df.columns)

@@ -5,13 +5,14 @@ import os
 import posixpath
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from retention import schema as S
 from retention.plans import accounts, jobs, modeling, profiles
 from retention.sources.csv_files import read_csv, write_csv
 from retention.sources.tables import read_accounts
-from retention.sources.versioned import committed_versions, read_current, upsert_latest
+from retention.sources.versioned import committed_versions, read_current, replace_table, upsert_latest
 from tests.compare import data_dir, same_rows
 
 SF = data_dir("sf0.01")
@@ -118,3 +119,13 @@ def test_upsert_versions_replay_and_late_rows(spark):
     assert committed_versions(spark, path) == [0, 1]
     got = {r.customer_id: r.state for r in read_current(spark, path).collect()}
     assert got == {"A": "v1", "B": "b"}
+
+
+def test_replacing_a_table_keeps_earlier_results_readable(spark):
+    path = posixpath.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scores")
+    first = replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped midway"):
+        replace_table(first.select(F.raise_error(F.lit("stopped midway")).cast("long").alias("id")), path)
+    assert read_current(spark, path).count() == 3
+    second = replace_table(first.where("id > 0"), path)
+    assert (first.count(), second.count(), read_current(spark, path).count()) == (3, 2, 2)
