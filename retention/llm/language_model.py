@@ -1,12 +1,12 @@
-"""Scoring texts with a word-pair language model of the whole corpus.
+"""Scoring texts with a trigram language model of the whole corpus.
 
-The model is a trie of two levels, words and the words that follow them, dealt to shards by the first word. Both
-levels are Elias-Fano sequences in memory-mapped files: the high bits of a pair are its context's place on the
+The model is a trie of three levels, words, pairs and triples, dealt to shards by the first word. All levels are
+Elias-Fano sequences in memory-mapped files: the high bits of a pair or triple are its context's place on the
 level above, so they are the pointers from one level to the next, and a context's followers are searched among
-its own only. Beside each pair lies its smoothed probability in one byte.
+its own only. Beside each pair and triple lies its smoothed probability in one byte.
 
-Documents never see the whole model. A bundle of documents sends each shard its distinct words and pairs with
-their training counts; from all packets the shard builds its part of the trie, and looks each packet up in it.
+Documents never see the whole model. A bundle of documents sends each shard its distinct words, pairs and triples
+with their training counts; from all packets the shard builds its part of the trie, and looks each packet up in it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import zlib
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,8 @@ _DISCOUNT = 0.75
 _STEPS = 20  # of a stored probability in a power of ten
 _NONE = 255
 _HALF = np.uint64(32)
+_ASKED = (np.uint64, *[np.uint32] * 7)
+_REPLIED = (np.int64, np.int64, *[np.uint8] * 4)
 
 
 def score(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
@@ -36,8 +39,8 @@ def score(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
     Tokens are a text's words (runs of anything but ASCII white space, A-Z lower-cased) and one end. The model
     learns from the documents whose crc32(doc_id as text) modulo `folds` is not `held_out`. `base_score` sums
     log10((c + 1) / (N + V + 1)) over the tokens, for a token's count c, all N and V distinct training tokens;
-    `score` is the text's log10 probability under the pair model, which falls back on those by absolute
-    discounting. `n_known` counts the tokens with c > 0, and `train_tokens` is N.
+    `score` is the text's log10 probability given the two tokens before each, which falls back on the one before
+    and then on those by absolute discounting. `n_known` counts the tokens with c > 0, and `train_tokens` is N.
 
     A null or empty text is one end. Documents with a null id are learned from. An empty table gives an empty table.
     """
@@ -53,7 +56,10 @@ def _is_held_out(folds: int, held_out: int, doc_id: int | None) -> bool:
 
 
 def _tokens(texts: list[bytes]):
-    """Where each text's tokens begin; the distinct words, and of each token its word, its context's word and its pair."""
+    """Where each text's tokens begin; the distinct words, and of each token its word, its context's word and its pair.
+
+    Then the tokens that aren't a text's first, the distinct triples that end in them, and of each its triple.
+    """
     own = [np.append(hashes(text.lower().split()), _END) for text in texts]
     starts = np.cumsum([0, *map(len, own)])[:-1]
     tokens = np.concatenate(own)
@@ -61,63 +67,103 @@ def _tokens(texts: list[bytes]):
     word = np.searchsorted(words, tokens)
     context = np.roll(word, 1)
     context[starts] = np.searchsorted(words, _START)
-    pairs, pair = np.unique((context.astype(np.uint64) << _HALF) | (tokens >> _HALF), return_inverse=True)
-    return starts, words, word, context, pairs, pair
+    pairs, pair = np.unique(_keys(context, tokens >> _HALF), return_inverse=True)
+    later = np.delete(np.arange(len(tokens)), starts)
+    triples, triple = np.unique(_keys(pair[later - 1], tokens[later] >> _HALF), return_inverse=True)
+    return starts, words, word, context, pairs, pair, later, triples, triple
+
+
+def _keys(contexts: np.ndarray, nexts: np.ndarray) -> np.ndarray:
+    return (contexts.astype(np.uint64) << _HALF) | nexts
+
+
+def _firsts(keys: np.ndarray, contexts: int) -> np.ndarray:
+    """Where each context's keys begin, and the end of all."""
+    return np.searchsorted(keys, np.arange(contexts + 1, dtype=np.uint64) << _HALF)
 
 
 def _ask(is_held_out, ids: list, texts: list[bytes], shards: int):
-    starts, words, word, _, pairs, pair = _tokens(texts)
+    starts, words, word, _, pairs, pair, later, triples, triple = _tokens(texts)
     train = np.repeat([not is_held_out(x) for x in ids], np.diff(np.append(starts, len(word))))
-    counts, pair_counts = np.bincount(word[train], minlength=len(words)), np.bincount(pair[train], minlength=len(pairs))
-    # Shards are ranges of hashes, so each one's words and pairs lie together.
+    counts, pair_counts, triple_counts = (
+        np.bincount(of[learnt], minlength=len(kinds)).astype(np.uint32)
+        for of, learnt, kinds in ((word, train, words), (pair, train, pairs), (triple, train[later], triples)))
+    # Shards are ranges of hashes, so each one's words, pairs and triples lie together.
     ends = np.searchsorted(((words >> _HALF) * np.uint64(shards)) >> _HALF, np.arange(shards + 1, dtype=np.uint64))
-    first = np.searchsorted(pairs, np.arange(len(words) + 1, dtype=np.uint64) << _HALF)
+    first, pair_first = _firsts(pairs, len(words)), _firsts(triples, len(pairs))
     for shard, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
-        own = slice(first[a], first[b])
-        yield shard, [words[a:b], counts[a:b].astype(np.uint32), np.diff(first[a : b + 1]).astype(np.uint32),
-                      pairs[own].astype(np.uint32), pair_counts[own].astype(np.uint32)]
+        c, d = first[a], first[b]
+        own, below = slice(c, d), slice(pair_first[c], pair_first[d])
+        yield shard, _packed([
+            words[a:b], counts[a:b], np.diff(first[a : b + 1]), pairs[own], pair_counts[own],
+            np.diff(pair_first[c : d + 1]), triples[below], triple_counts[below]], _ASKED)
+
+
+def _packed(parts: list[np.ndarray], kinds: tuple) -> list[np.ndarray]:
+    """The parts compressed, first bytes of all numbers first: high bytes are mostly alike."""
+    planes = (part.astype(kind).view(np.uint8).reshape(-1, kind().itemsize).T for part, kind in zip(parts, kinds, strict=True))
+    return [np.frombuffer(pa.compress(plane.tobytes(), "zstd", asbytes=True), np.uint8) for plane in planes]
+
+
+def _unpacked(parts: list[bytes], kinds: tuple) -> list[np.ndarray]:
+    planes = (np.frombuffer(pa.input_stream(pa.py_buffer(part), compression="zstd").read(), np.uint8) for part in parts)
+    return [np.ascontiguousarray(plane.reshape(kind().itemsize, -1).T).view(kind).ravel() for plane, kind in zip(planes, kinds, strict=True)]
 
 
 def _look_up(packets: list[list[bytes]]) -> list[list[np.ndarray]]:
-    asked = [[np.frombuffer(part, kind) for part, kind in zip(packet, (np.uint64, *[np.uint32] * 4), strict=True)] for packet in packets]
-    every, counts, followers, nexts, pair_counts = (np.concatenate(parts) for parts in zip(*asked, strict=True))
+    asked = [_unpacked(packet, _ASKED) for packet in packets]
+    every, counts, followers, nexts, pair_counts, pair_followers, pair_nexts, triple_counts = (np.concatenate(parts) for parts in zip(*asked, strict=True))
     words, word = np.unique(every, return_inverse=True)
     totals = np.bincount(word, counts, len(words)).astype(np.int64)
-    seen = pair_counts > 0
-    pairs, pair = np.unique(((np.repeat(word, followers).astype(np.uint64) << _HALF) | nexts)[seen], return_inverse=True)
-    pair_totals = np.bincount(pair, pair_counts[seen], len(pairs))
-    context = (pairs >> _HALF).astype(np.int64)
-    after, kinds = np.bincount(context, pair_totals, len(words)), np.bincount(context, minlength=len(words))
-
     top = EliasFano(words, max(1, 63 - len(words).bit_length()))
-    below = EliasFano(pairs, 32)
-    chances = _quantised((pair_totals - _DISCOUNT) / after[context])
-    backoffs = _quantised(np.divide(_DISCOUNT * kinds, after, out=np.ones(len(words)), where=after > 0))
+    middle, pair, chances, backoffs = _level(np.repeat(word, followers), nexts, pair_counts, len(words))
+    bottom, _, triple_chances, pair_backoffs = _level(np.repeat(pair, pair_followers), pair_nexts, triple_counts, len(chances))
     facts = np.array([totals.sum(), np.count_nonzero(totals)], np.int64)
 
     replies = []
-    for own, _, own_followers, own_nexts, _ in asked:
+    for own, _, own_followers, own_nexts, _, own_pair_followers, own_pair_nexts, _ in asked:
         at = top.find(own)
-        place = below.find((np.repeat(at, own_followers).astype(np.uint64) << _HALF) | own_nexts)
-        found = np.full(len(place), _NONE, np.uint8)
-        found[place >= 0] = chances[place[place >= 0]]
-        replies.append([facts, totals[at], backoffs[at], found])
+        place = middle.find(_keys(np.repeat(at, own_followers), own_nexts))
+        # Below a pair that isn't there (-1) nothing is found, as its key lies past the level's end.
+        triple_place = bottom.find(_keys(np.repeat(place, own_pair_followers), own_pair_nexts))
+        replies.append(_packed([
+            facts, totals[at], backoffs[at], _picked(chances, place, _NONE), _picked(pair_backoffs, place, 0),
+            _picked(triple_chances, triple_place, _NONE)], _REPLIED))
     return replies
 
 
+def _level(contexts: np.ndarray, nexts: np.ndarray, counts: np.ndarray, above: int):
+    """A level of the trie, each key's place on it (-1 if never learnt), its chances, and the backoffs of the `above` contexts."""
+    seen = counts > 0
+    keys, key = np.unique(_keys(contexts[seen], nexts[seen]), return_inverse=True)
+    totals = np.bincount(key, counts[seen], len(keys))
+    context = (keys >> _HALF).astype(np.int64)
+    after, kinds = np.bincount(context, totals, above), np.bincount(context, minlength=above)
+    places = np.full(len(seen), -1)
+    places[seen] = key
+    backoffs = np.divide(_DISCOUNT * kinds, after, out=np.ones(above), where=after > 0)
+    return EliasFano(keys, 32), places, _quantised((totals - _DISCOUNT) / after[context]), _quantised(backoffs)
+
+
+def _picked(values: np.ndarray, places: np.ndarray, none: int) -> np.ndarray:
+    picked = np.full(len(places), none, np.uint8)
+    picked[places >= 0] = values[places[places >= 0]]
+    return picked
+
+
 def _quantised(chances: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-_STEPS * np.log10(chances)), 0, _NONE - 1).astype(np.uint8)
 
 
 def _score(is_held_out, ids: list, texts: list[bytes], replies: dict[int, list[bytes]], shards: int) -> dict[str, list]:
-    starts, _, word, context, _, pair = _tokens(texts)
-    facts, totals, backoffs, chances = (
-        np.concatenate([np.frombuffer(replies[shard][part], kind) for shard in range(shards)])
-        for part, kind in enumerate((np.int64, np.int64, np.uint8, np.uint8)))
+    starts, _, word, context, _, pair, later, _, triple = _tokens(texts)
+    facts, totals, backoffs, chances, pair_backoffs, triple_chances = (
+        np.concatenate(parts) for parts in zip(*(_unpacked(replies[shard], _REPLIED) for shard in range(shards)), strict=True))
     train_tokens, vocabulary = facts.reshape(-1, 2).sum(axis=0).tolist()
     values = np.append(10.0 ** (-np.arange(_NONE) / _STEPS), 0)
     alone = (totals[word] + 1) / (train_tokens + vocabulary + 1)
     chance = values[chances[pair]] + values[backoffs[context]] * alone
+    chance[later] = values[triple_chances[triple]] + values[pair_backoffs[pair[later - 1]]] * chance[later]
     add = lambda numbers: np.add.reduceat(numbers, starts).tolist()
     return {
         "held_out": [is_held_out(x) for x in ids], "n_tokens": np.diff(np.append(starts, len(word))).tolist(),

@@ -23,22 +23,31 @@ def test_sequence_finds_its_numbers_and_no_others(low_bits, size):
 def brute(rows):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
     tokens = lambda text: [*(text or "").encode().lower().split(), b" end"]
-    single, pairs, after, kinds = Counter(), Counter(), Counter(), Counter()
+    single, runs, after, kinds = Counter(), Counter(), Counter(), Counter()
+
+    def contexts(text):
+        """Each token with what stands before it: at most two tokens, the start among them."""
+        line = [b" start", *tokens(text)]
+        return [(tuple(line[max(0, k - 2) : k]), line[k]) for k in range(1, len(line))]
+
     for i, text in rows:
         if not held(i):
             single.update(tokens(text))
-            pairs.update(zip([b" start", *tokens(text)], tokens(text)))
-    for (a, _), n in pairs.items():
-        after[a] += n
-        kinds[a] += 1
+            runs.update((before[-n:], b) for before, b in contexts(text) for n in range(1, len(before) + 1))
+    for (before, _), n in runs.items():
+        after[before] += n
+        kinds[before] += 1
     n, v = single.total(), len(single)
+
+    def chance(before, b):
+        if not before:
+            return (single[b] + 1) / (n + v + 1)
+        shorter = chance(before[1:], b)
+        return (max(runs[before, b] - 0.75, 0) + 0.75 * kinds[before] * shorter) / after[before] if after[before] else shorter
+
     out = {}
     for i, text in rows:
-        base = total = 0
-        for a, b in zip([b" start", *tokens(text)], tokens(text)):
-            alone = (single[b] + 1) / (n + v + 1)
-            base += math.log10(alone)
-            total += math.log10((max(pairs[a, b] - 0.75, 0) + 0.75 * kinds[a] * alone) / after[a] if after[a] else alone)
+        base, total = (sum(math.log10(chance(before[:most], b)) for before, b in contexts(text)) for most in (0, 2))
         out[i, text] = held(i), len(tokens(text)), sum(single[b] > 0 for b in tokens(text)), n, base, total
     return out
 
@@ -62,5 +71,13 @@ def test_scores_match_brute_force(make_docs, monkeypatch):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_two_words_before_tell_what_follows(make_docs):
+    held = next(i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 7 == 2)
+    rows = [(i, "red sky morning" if i % 2 else "blue sky evening") for i in range(100)]
+    rows += [(held, "red sky morning"), (None, "none"), (held, "red sky evening")]
+    score_of = {r["text"]: r["score"] for r in score(make_docs(rows)).collect() if r["doc_id"] == held}
+    assert score_of["red sky morning"] > score_of["red sky evening"] + 1
+
+
 def test_empty_table(make_docs):
     assert score(make_docs([])).count() == 0
