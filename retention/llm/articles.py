@@ -2,18 +2,20 @@
 
 Pages of one host that are close by URL share their frame: menus, notices, footers. Pages are sorted by host and
 path, each is set beside the neighbour whose URL is most like its own, and the lines that both have in the same
-order are taken for the frame. The page's markup then has the last word: it names some parts as the article and
+order are taken for the frame. Copies of a page are passed over, as they share its article too. The page's markup then has the last word: it names some parts as the article and
 others as what never belongs to one.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -114,11 +116,20 @@ def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
+def are_copies(ours: list[tuple[str, int]], theirs: list[tuple[str, int]]) -> bool:
+    """Whether two pages share four fifths of their text outside marked frames.
+
+    Lines count by the square of their length: an article's are long, while menus, dates and counters are short.
+    """
+    ours, theirs = ([line for line, part in lines if part != _FRAME] for lines in (ours, theirs))
+    weight = lambda lines: sum(len(line) ** 2 for line in lines)
+    return weight(ours[k] for k in shared_lines(ours, theirs)) >= 0.8 * max(weight(ours), weight(theirs))
+
+
 def article_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]]) -> str:
     """The lines that differ from the neighbour's, as far as the markup bears that out.
 
-    A line inside the page's article stays even if the neighbour has it too, as copies of an article would delete
-    each other. With an article marked, nothing outside it belongs to it; a marked frame never does.
+    A line inside the page's article stays even if the neighbour has it too. With an article marked, nothing outside it belongs to it; a marked frame never does.
     """
     frame = shared_lines([line for line, _ in lines], [line for line, _ in neighbour])
     marked = any(part == _ARTICLE for _, part in lines)
@@ -130,8 +141,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by \\n, with white space inside them turned into single spaces and character references
     decoded. A page without article text, and a null or empty html, gives an empty text. Pages without a URL
-    count as one host. A page with no neighbour on its host is judged by its markup alone. An empty table gives an
-    empty table. Sorting by URL splits a host of any size over many tasks; neighbours are sought within a task.
+    count as one host. A page is compared with the nearest page on its host that is no copy of it, however many
+    copies lie between; without any it is judged by its markup alone. An empty table gives an empty table. Sorting by URL splits a host of any size over many tasks; neighbours are sought within a task.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
     others = [name for name in pages.columns if name.lower() not in ("html", "text")]
@@ -139,13 +150,18 @@ def extract(pages: DataFrame) -> DataFrame:
     schema = rows.select("row", "html").schema.add("text", "string")
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, page = None, None
-        for after in _pages(batches):
-            if page:
-                yield _extracted(before, page, after)
-            before, page = page, after
-        if page:
-            yield _extracted(before, page, None)
+        before, last, copies = None, None, _Waiting()
+        for row, address, lines in _pages(batches):
+            page = address, lines
+            if lines and last and not (_host(last) == _host(page) and are_copies(last[1], lines)):
+                yield from copies.extracted(before, page)
+                before, copies = last, _Waiting()
+            if not lines or any(part == _ARTICLE for _, part in lines):
+                yield _with_text(row, article_text(lines, []))
+            else:
+                copies.add(row, page)
+            last = page if lines else last
+        yield from copies.extracted(before, None)
 
     text = rows.repartitionByRange("address").sortWithinPartitions("address").mapInArrow(differ, schema)
     return text.select(
@@ -158,9 +174,33 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(k, 1), address, page_lines(html or "")
 
 
-def _extracted(before, page, after) -> pa.RecordBatch:
-    row, address, lines = page
-    host = address.split("/", 1)[0]
-    near = [other for other in (before, after) if other and other[1].split("/", 1)[0] == host]
-    best = max(near, key=lambda other: len(commonprefix([address, other[1]])), default=(None, "", []))
-    return pa.RecordBatch.from_arrays([row["row"], row["html"], pa.array([article_text(lines, best[2])])], ["row", "html", "text"])
+class _Waiting:
+    """Copies of one page that wait for the next other page, on disk if they are many."""
+
+    def __init__(self) -> None:
+        self._file, self._count, self._schema = None, 0, None
+
+    def add(self, row: pa.RecordBatch, page: tuple[str, list]) -> None:
+        self._file = self._file or SpooledTemporaryFile(16 << 20)
+        self._schema = row.schema
+        self._count += 1
+        pickle.dump((row.serialize().to_pybytes(), page), self._file)
+
+    def extracted(self, before: tuple[str, list] | None, after: tuple[str, list] | None) -> Iterator[pa.RecordBatch]:
+        if not self._file:
+            return
+        with self._file as file:
+            file.seek(0)
+            for _ in range(self._count):
+                row, page = pickle.load(file)
+                near = [other for other in (before, after) if other and _host(other) == _host(page) and not are_copies(page[1], other[1])]
+                best = max(near, key=lambda other: len(commonprefix([page[0], other[0]])), default=("", []))
+                yield _with_text(pa.ipc.read_record_batch(row, self._schema), article_text(page[1], best[1]))
+
+
+def _host(page: tuple[str, list]) -> str:
+    return page[0].split("/", 1)[0]
+
+
+def _with_text(row: pa.RecordBatch, text: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([row["row"], row["html"], pa.array([text])], ["row", "html", "text"])

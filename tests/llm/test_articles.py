@@ -26,6 +26,18 @@ def test_pages_without_marks_lose_what_neighbours_share():
     assert article_text(page("One"), page("Two")) == "One\nOne again"
 
 
+def test_copies_without_marks_keep_their_article(spark):
+    page = "<div>Daily News</div><p>{0} came to town on Monday.<p>{0} left again.<p>Read {1} times</p><div>All rights reserved</div>"
+    copies = {"Ann": 1, "Bob": 2, "Cid": 40, "Dan": 1}
+    pages = [(name, f"http{'s' * (k % 2)}://h.example.org/{name}?from={k}", page.format(name, k)) for name, n in copies.items() for k in range(n)]
+    pages += [("Eve", f"http://only.example.org/{k}", "<p>Eve came alone.") for k in range(2)]
+    got = extract(spark.createDataFrame(pages, "name string, url string, html string").coalesce(1)).collect()
+    assert len(got) == len(pages)
+    for r in got:
+        kept = [line for line in r["text"].split("\n") if not line.startswith("Read ")]
+        assert kept == (["Eve came alone."] if r["name"] == "Eve" else [f"{r['name']} came to town on Monday.", f"{r['name']} left again."])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(300):
