@@ -39,15 +39,14 @@ def features(text: bytes) -> np.ndarray:
     return made
 
 
-def fit(rows: np.ndarray, positive: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model, the bias last, from feature rows of which some are known to be positive.
+def fit(rows: np.ndarray, known: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic model, the bias last, from feature rows of any documents and of `known` positives.
 
     The risk on negatives is what unlabelled rows give less the positives' share of it. Where that falls below
     zero the model has begun to fit noise, and the step goes back instead.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
+    rows, known = (np.hstack([part, np.ones((len(part), 1), np.float32)]) for part in (rows, known))
     weights, speed, scale = np.zeros((3, rows.shape[1]))
-    known = rows[positive]
     for step in range(1, steps + 1):
         everyone, trusted = _sigmoid(rows @ weights), _sigmoid(known @ weights)
         negative = np.log1p(-everyone.clip(0, 1 - 1e-7)), np.log1p(-trusted.clip(0, 1 - 1e-7))
@@ -70,11 +69,13 @@ def held_out(folds: int = 3) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
-def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, positive_rows: int = 10_000) -> DataFrame:
     """`docs` with held_out, score and predicted, replacing columns of those names.
 
     `score` is high for texts like those whose `labels.quality` is 1; `predicted` is 1 from a score of 0.5. The
-    model is fitted on about `sample_rows` documents, chosen by a hash of their ids, and never on held-out ones.
+    model is fitted on about `sample_rows` of all documents and about `positive_rows` of the trusted positives, or
+    all if they are fewer, so that few labels count in a corpus of any size. Both are chosen by a hash of their ids,
+    and never from held-out ones.
     The class prior is the share of good documents among the labelled ones in the fitting folds. It reads the
     text only.
 
@@ -83,13 +84,12 @@ def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Data
     """
     ids = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("good"))
     prior = ids.agg(F.avg(F.col("good").cast("double"))).first()[0] or 0.5
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    chosen = docs.select("doc_id", "text").where(~held_out() & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
-    read = F.arrow_udf(lambda texts: pa.array([features(text).tobytes() for text in as_bytes(texts)], pa.binary()), "binary")
-    sample = chosen.join(ids, "doc_id", "left").select("good", read(F.col("text")).alias("row")).toArrow()
-    rows = np.frombuffer(b"".join(sample["row"].to_pylist()), np.float32).reshape(-1, _DIMENSIONS)
-    positive = np.array([good == 1 for good in sample["good"].to_pylist()], bool)
-    weights = fit(rows, positive, min(prior, 0.99)) if positive.any() else np.zeros(_DIMENSIONS + 1)
+    good = docs.select("doc_id").join(ids.where("good = 1"), "doc_id", "left_semi")
+    trusted = good.where(_drawn(positive_rows, good.count())).distinct()
+    known = _feature_rows(docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    weights = np.zeros(_DIMENSIONS + 1)
+    if len(known):
+        weights = fit(_feature_rows(docs.where(~held_out() & _drawn(sample_rows, docs.count()))), known, min(prior, 0.99))
 
     @F.arrow_udf("double")
     def rate(texts: pa.Array) -> pa.Array:
@@ -98,3 +98,14 @@ def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Data
     made = {"held_out", "score", "predicted"}
     kept = docs.select(*(name for name in docs.columns if name.lower() not in made), held_out().alias("held_out"), rate(F.col("text").cast("string")).alias("score"))
     return kept.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _drawn(rows: int, total: int) -> Column:
+    """Whether a document is among about `rows` of `total`."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, rows / max(1, total)) * (1 << 30))
+
+
+def _feature_rows(docs: DataFrame) -> np.ndarray:
+    read = F.arrow_udf(lambda texts: pa.array([features(text).tobytes() for text in as_bytes(texts)], pa.binary()), "binary")
+    rows = docs.select(read(F.col("text").cast("string")).alias("row")).toArrow()["row"].to_pylist()
+    return np.frombuffer(b"".join(rows), np.float32).reshape(-1, _DIMENSIONS)

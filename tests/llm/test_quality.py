@@ -31,6 +31,16 @@ def test_held_out_documents_are_told_apart(spark, make_docs):
     assert len(tested) > 100 and sum(a == b for a, b in tested) >= 0.95 * len(tested)
 
 
+def test_labels_count_outside_the_sample_of_all_documents(spark, make_docs):
+    docs, labels = rows_and_labels(900)
+    outside = {r["id"] for r in spark.range(900).where(f"pmod(xxhash64(id), {1 << 30}) > {(1 << 30) // 3}").collect()}
+    table = spark.createDataFrame([(i, quality) for i, quality in labels if i in outside], "doc_id long, quality int")
+    got = score(make_docs(docs), table, sample_rows=300).collect()
+    truth = dict(labels)
+    good, bad = ([r["score"] for r in got if truth.get(r["doc_id"]) == quality] for quality in (1, 0))
+    assert sum(good) / len(good) > sum(bad) / len(bad) + 0.5
+
+
 def test_no_labels_and_empty_table(spark, make_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert [r["score"] for r in score(make_docs([(1, "a")]), none).collect()] == [0.5]
