@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.llm import (
-    articles, decontamination, exact_dedup, language_model, line_dedup, mixing, quality, simhash_dedup, substring_dedup, token_counts)
+    alignment, articles, decontamination, exact_dedup, language_model, line_dedup, mixing, packing, quality, simhash_dedup, substring_dedup,
+    token_counts)
 from retention.sources.tables import dataset_dir, read_table
 
 
@@ -16,6 +17,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when lines that five or more documents share stay in one only."""
     done = line_dedup.drop_repeated_lines(_texts(spark, data_dir))
@@ -60,7 +65,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in tokens; the tokenizer's folder defaults to TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = _tokenizer("word_bpe_49k.json", tokenizer_dir)
     return token_counts.count_tokens(_texts(spark, data_dir), path, dataset_dir(spark, data_dir, "token_counts")).drop("text")
 
 
@@ -73,3 +78,17 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a language model of the corpus, beside its words taken one by one."""
     return language_model.score(_texts(spark, data_dir)).drop("text")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a word-piece tokenizer's tokens align in each document, and how common its links are."""
+    docs = _texts(spark, data_dir)
+    aligned = alignment.align(docs, _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.with_corpus_counts(aligned.select("*", digest).drop("groups"), docs)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes when all are packed into training sequences without padding."""
+    packed = packing.pack(_texts(spark, data_dir), _tokenizer("word_bpe_49k.json", tokenizer_dir))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -15,6 +15,7 @@ COLUMNS = {
     queries.source_mix: "doc_id size source_size target taken",
     queries.document_tokens: "doc_id n_bytes n_tokens over_limit",
     queries.page_articles: "page_id url text n_chars",
+    queries.aligned_tokens: "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256",
     queries.document_likelihood: "doc_id held_out n_tokens n_known train_tokens base_score score",
 }
 
@@ -29,6 +30,14 @@ def test_one_row_for_each_row_of_the_table(spark, query, folder):
     assert result.count() == spark.read.parquet(f"{data}/{table}.parquet").count()
 
 
+def test_packed_sequences_hold_every_document(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    packed = queries.packed_sequences(spark, data)
+    assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    documents = spark.read.parquet(f"{data}/documents.parquet").count()
+    assert packed.where("start = 0").count() == documents
+
+
 def test_pipeline_keeps_the_documents_columns_and_drops_near_copies(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     mixed = corpus_pipeline.run(spark, data)
