@@ -9,17 +9,20 @@ minute and charge features. `LogisticRegression` (L-BFGS) is available as well.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention import schema as S
 from retention.functions import expressions as E
+from retention.operators.ranking import running_total_global
 
 
 def model_table(df: DataFrame) -> DataFrame:
@@ -97,6 +100,53 @@ def fit(train: DataFrame, cols: list[str] = S.MODEL_FEATURES, label: str = "chur
     return Pipeline(stages=[assembler, estimator]).fit(train)
 
 
+def fit_trees(train: DataFrame, cols: list[str], label: str = "churn", rounds: int = 20, depth: int = 4) -> PipelineModel:
+    """Fit gradient-boosted decision trees: each round adds a tree of at most `depth` levels."""
+    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
+    trees = GBTClassifier(labelCol=label, featuresCol="features", maxIter=rounds, maxDepth=depth, stepSize=0.2, seed=S.SPLIT_SEED)
+    return Pipeline(stages=[assembler, trees]).fit(train)
+
+
+def fit_standardized(train: DataFrame, cols: list[str] = S.MODEL_FEATURES, label: str = "churn") -> list[tuple]:
+    """(feature, coefficient, mean, stddev) of an unpenalised fit to standardized features, and the intercept.
+
+    Centred and scaled, the features' sums of products keep all their digits, so nearly collinear ones
+    are fitted exactly, in whatever units they come. A constant feature says nothing and gets 0.
+    """
+    found = train.agg(*(f(c).alias(f"{k}_{c}") for c in cols for k, f in (("mean", F.avg), ("sd", F.stddev_samp)))).first()
+    mean, spread = ({c: found[f"{kind}_{c}"] for c in cols} for kind in ("mean", "sd"))
+    varying = [c for c in cols if spread[c]]
+    if varying:
+        scaled = train.select(label, *(((F.col(c) - mean[c]) / spread[c]).alias(c) for c in varying))
+        fitted = dict(coefficients(fit(scaled, varying, label), varying))
+    else:
+        share = train.agg(F.avg(label)).first()[0]
+        fitted = {"intercept": math.log(share / (1 - share)) if share and share < 1 else None}
+    return [*((c, fitted.get(c, 0.0), mean[c], spread[c]) for c in cols), ("intercept", fitted["intercept"], None, None)]
+
+
+def lift_by_part(scored: DataFrame, score_col: str = "probability", label: str = "churn", parts: int = 10) -> DataFrame:
+    """Churners per tenth (or other part) of the rows, riskiest first.
+
+    Rows are reduced to counts per score, and a score whose rows lie on both sides of a cut is dealt
+    to both, so the parts' sizes are exact however many rows share a score. Among equal scores,
+    churners come first.
+    """
+    total, churners = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum(label), F.lit(0))).first()
+    counts = scored.groupBy(F.col(score_col).alias("_score")).agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_c"))
+    placed = running_total_global(counts, [F.desc("_score")], "_n", "_before")
+    part_of = lambda place: F.expr(f"({parts} * ({place}) + {total} - 1) div {total}") if total else F.lit(1)
+    spread = placed.withColumn("decile", F.explode(F.sequence(part_of("_before + 1"), part_of("_before + _n"))))
+    first, last = (F.expr(f"(decile - {k}) * {total} div {parts}") for k in (1, 0))  # rows before the part and up to its end
+    inside = lambda size: F.greatest(F.lit(0), F.least(last, F.col("_before") + F.col(size)) - F.greatest(first, F.col("_before")))
+    rows = spread.groupBy(F.col("decile").cast("int").alias("decile")).agg(F.sum(inside("_n")).alias("row_count"), F.sum(inside("_c")).alias("churned"))
+    rate = F.col("churned") / F.col("row_count")
+    so_far = F.sum("churned").over(Window.orderBy("decile"))  # over as many rows as there are parts
+    return rows.select(
+        "decile", "row_count", "churned", rate.alias("churn_rate"),
+        F.try_divide(rate * total, F.lit(churners)).alias("lift"), F.try_divide(so_far, F.lit(churners)).alias("captured_share"))
+
+
 def coefficients(model: PipelineModel, cols: list[str] = S.MODEL_FEATURES) -> list[tuple[str, float]]:
     """(feature, coefficient) pairs plus ('intercept', b0); a few numbers, held on the driver."""
     m = model.stages[-1]
@@ -136,11 +186,24 @@ def roc_auc(scored: DataFrame, score_col: str, label: str = "churn", num_bins: i
     return float(evaluator.evaluate(data))
 
 
-def binned(scored: DataFrame, score_col: str, bins: int) -> DataFrame:
-    """The scores rounded down to at most `bins` values, evenly spaced over their range."""
-    ends = scored.agg(F.min(score_col).cast("double").alias("_low"), F.max(score_col).cast("double").alias("_high"))
-    place = F.least(F.floor(F.try_divide(F.col(score_col) - F.col("_low"), F.col("_high") - F.col("_low")) * bins), F.lit(bins - 1))
-    return scored.join(F.broadcast(ends)).withColumn(score_col, F.coalesce(place, F.lit(0)).cast("double")).drop("_low", "_high")
+def binned(scored: DataFrame, score_col: str, bins: int, label: str = "churn") -> DataFrame:
+    """The scores replaced by the numbers of at most `bins` groups of neighbouring ones.
+
+    Groups are cut at quantiles of both classes, each quantile being a group of its own. So no
+    group of different scores holds more than about 4 / `bins` of a class, and grouping moves the
+    AUC by half of that at most, however the scores are spread and whichever class is rare.
+    """
+    number = max(1, bins // 4 - 1)
+    shares = [k / number for k in range(number)]
+    value = F.col(score_col).cast("double")
+    cuts = scored.groupBy(F.col(label)).agg(F.percentile_approx(value, shares, 100_000).alias("cuts"))
+    edges = sorted({cut for row in cuts.collect() for cut in row["cuts"] or []})  # a few numbers for each class
+    if not edges:
+        return scored.withColumn(score_col, value)
+    splits = [-math.inf, *edges, math.inf]
+    placed = Bucketizer(splits=splits, inputCol="_value", outputCol="_place").transform(scored.withColumn("_value", value))
+    on_edge = F.element_at(F.lit(splits), F.col("_place").cast("int") + 1) == F.col("_value")
+    return placed.withColumn(score_col, F.col("_place") * 2 - on_edge.cast("int")).drop("_value", "_place")
 
 
 def auc_report(scored: DataFrame, score_col: str, label: str = "churn", num_bins: int = 0) -> DataFrame:

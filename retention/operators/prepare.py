@@ -87,14 +87,15 @@ def clean_accounts(df: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_numbers(df: DataFrame) -> DataFrame:
+def cleaned_numbers(df: DataFrame, keep: list[str] = []) -> DataFrame:
     """The EDA cleaning: the record fields with flags and label encoded, plus the two totals.
 
-    Tables in the older layout have no customer_id; their reports go without it.
+    Tables in the older layout have no customer_id; their reports go without it. The columns
+    `keep` come first, as they are.
     """
     derived = {c: E.flag(c, S.PLAN_YES) for c in S.PLANS}
     derived["churn"] = E.churn_flag("churn")
-    return with_totals(df.select(*S.fields_of(df.columns)).withColumns(derived))
+    return with_totals(df.select(*keep, *S.fields_of(df.columns)).withColumns(derived))
 
 
 def dedupe_exact_rows(df: DataFrame) -> DataFrame:

@@ -29,26 +29,33 @@ def profiled_columns(df: DataFrame, cols: list[str] | None = None) -> list[str]:
     return [c for c in (cols or df.columns) if types[c] in _NUMERIC_TYPES or types[c] == "string"]
 
 
-def column_stats(df: DataFrame, cols: list[str], label: str | None = None) -> DataFrame:
-    """One row per column: count of non-NULL values and, over the numbers it holds, mean,
-    sample stddev, min, max and sum; with a label, Pearson's r against it with NULL read
-    as 0 (`corr_zero`) and with NULL pairs skipped (`corr_skip`).
+def long_form(df: DataFrame, cols: list[str], *keep) -> DataFrame:
+    """A row for each row and column of `df`: column_name, present (not NULL) and value, the number it holds.
 
     A text value counts as a number only if, trimmed, it is a plain decimal.
     """
     types = _types(df)
-    entries = []
-    for c in cols:
-        value = E.plain_decimal(c) if types[c] == "string" else F.col(c).cast("double")
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).isNotNull().alias("present"),
-                value.alias("value"),
-            )
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(c).isNotNull().alias("present"),
+            (E.plain_decimal(c) if types[c] == "string" else F.col(c).cast("double")).alias("value"),
         )
+        for c in cols
+    ]
+    return df.select(*keep, F.inline(F.array(*entries)))
+
+
+def column_stats(df: DataFrame, cols: list[str], label: str | None = None, by: list[str] = []) -> DataFrame:
+    """One row per column: count of non-NULL values and, over the numbers it holds, mean,
+    sample stddev, min, max and sum; with a label, Pearson's r against it with NULL read
+    as 0 (`corr_zero`) and with NULL pairs skipped (`corr_skip`). With `by`, the same for each
+    group of rows, in the same pass; groups without rows have none here.
+
+    A text value counts as a number only if, trimmed, it is a plain decimal.
+    """
     y = [F.col(label).cast("double").alias("_y")] if label else []
-    long = df.select(*y, F.inline(F.array(*entries)))
+    long = long_form(df, cols, *by, *y)
     aggs = [
         F.count_if(F.col("present")).alias("count"),
         F.avg("value").alias("mean"),
@@ -62,7 +69,9 @@ def column_stats(df: DataFrame, cols: list[str], label: str | None = None) -> Da
             E.pearson(F.coalesce(F.col("value"), F.lit(0.0)), F.col("_y")).alias("corr_zero"),
             E.pearson(F.col("value"), F.col("_y")).alias("corr_skip"),
         ]
-    grouped = long.groupBy("column_name").agg(*aggs)
+    grouped = long.groupBy(*by, "column_name").agg(*aggs)
+    if by:
+        return grouped
     # Every requested column gets a row, also when the table is empty.
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(grouped, "column_name", "left").withColumn(
@@ -70,8 +79,8 @@ def column_stats(df: DataFrame, cols: list[str], label: str | None = None) -> Da
     )
 
 
-def text_extremes(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Code-point minimum and maximum of text columns, one row per column (no-key aggregate)."""
+def text_extremes(df: DataFrame, cols: list[str], by: list[str] = []) -> DataFrame:
+    """Code-point minimum and maximum of text columns, one row per column, or per group and column."""
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, min_str string, max_str string")
     aggs = []
@@ -81,7 +90,7 @@ def text_extremes(df: DataFrame, cols: list[str]) -> DataFrame:
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"_lo{i}").alias("min_str"), F.col(f"_hi{i}").alias("max_str"))
           for i, c in enumerate(cols)]
     )
-    return df.agg(*aggs).select(F.inline(pairs))
+    return df.groupBy(*by).agg(*aggs).select(*by, F.inline(pairs))
 
 
 def describe_from(stats: DataFrame, extremes: DataFrame, text_cols: list[str]) -> DataFrame:
@@ -172,9 +181,12 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                    F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
           for a, b in pairs]
     )
-    half = df.select(F.inline(entries)).groupBy("feature_a", "feature_b").agg(
+    found = df.select(F.inline(entries)).groupBy("feature_a", "feature_b").agg(
         E.pearson("x", "y").alias("correlation"), F.regr_count("y", "x").cast("bigint").alias("n")
     )
+    # Every pair gets its rows, also when the table is empty.
+    names = df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
+    half = names.join(found, ["feature_a", "feature_b"], "left").fillna(0, "n")
     mirrored = F.when(
         F.col("feature_a") == F.col("feature_b"),
         F.array(F.struct("feature_a", "feature_b", "correlation", "n")),

@@ -43,6 +43,22 @@ def row_number_global(df: DataFrame, order: list[Column], name: str,
     return placed.join(offsets, "_part").select(*kept, (F.col("_before") + index + 1).cast("bigint").alias(name))
 
 
+def running_total_global(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add `name`, the sum of `value` over the rows before this one in `order`, a total order.
+
+    Works as `row_number_global` does: range partitions, their sums as offsets, and a window inside each.
+    """
+    checkpoint_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0))).join(offsets, "_part").withColumn(
+        name, F.col(name) + F.col("_offset")).drop("_part", "_offset")
+
+
 def dense_rank_global(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
     """Add `name`, the dense rank of `value` (equal values share a rank; no gaps).
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retention import schema as S
 from retention.functions import expressions as E
-from retention.operators import prepare, profiling, segments, timeline
+from retention.operators import history, prepare, profiling, segments, timeline
 from retention.sources.tables import dataset_dir, read_accounts
 from retention.sources.versioned import replace_table, upsert_latest
 
@@ -158,6 +158,52 @@ def latest_account_per_customer(spark: SparkSession, data_dir: str) -> DataFrame
     return current.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi").select(*S.STORED_COLUMNS)
 
 
+def account_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's record with the days it was valid, written as a table.
+
+    The history is made from all delivered rows, so a rerun gives the same versions, and a late row
+    for an older extract corrects the periods around it.
+    """
+    return replace_table(history.account_versions(read_accounts(spark, data_dir)), dataset_dir(spark, data_dir, "account_history"))
+
+
+ACCOUNT_HISTORY_JOB_SQL = f"""
+WITH r AS (
+  SELECT * FROM subscriber_accounts WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, extract_date
+    ORDER BY loaded_at DESC, {", ".join(f"{c} DESC NULLS LAST" for c in S.ACCOUNT_COLUMNS[1:])}) = 1
+), v AS (
+  SELECT * FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY extract_date)
+  QUALIFY lag(extract_date) OVER w IS NULL
+    OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in S.ACCOUNT_COLUMNS[1:])}
+)
+SELECT {", ".join(S.ACCOUNT_COLUMNS)}, extract_date AS valid_from, lead(extract_date) OVER w AS valid_to,
+  lead(extract_date) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY extract_date)
+"""
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay, with and without the international plan."""
+    return history.retention_curve(read_accounts(spark, data_dir))
+
+
+RETENTION_CURVE_SQL = """
+WITH l AS (
+  SELECT account_length, CAST(coalesce(churn = 'True.', false) AS INTEGER) AS y, CAST(coalesce(intl_plan = 'yes', false) AS INTEGER) AS p
+  FROM subscriber_accounts WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extract_date DESC, loaded_at DESC, account_length DESC NULLS LAST, y DESC, p DESC) = 1
+), c AS (
+  SELECT p, account_length, count(*) AS n, sum(y) AS x FROM l WHERE account_length IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, sum(n) OVER (PARTITION BY p ORDER BY account_length DESC) AS at_risk FROM c
+)
+SELECT p AS intl_plan, account_length, CAST(at_risk AS BIGINT) AS at_risk, CAST(x AS BIGINT) AS churned,
+  product(1 - x / at_risk) OVER (PARTITION BY p ORDER BY account_length) AS retained_share
+FROM r WHERE x > 0
+"""
+
+
 LATEST_ACCOUNT_PER_CUSTOMER_SQL = f"""
 SELECT {_STORED} FROM subscriber_accounts WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extract_date DESC, loaded_at DESC) = 1

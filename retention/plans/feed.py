@@ -82,6 +82,19 @@ def feed_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.first_copies(feed.parse_feed(read_feed_lines(spark, data_dir))).select(*feed.INGEST_COLUMNS)
 
 
+def delivery_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily load: add the delivered lines that are new to the account table, put malformed ones aside, and balance
+    per extract date where every line went. A rerun adds nothing and returns the same balance."""
+    lines = read_feed_lines(spark, data_dir)
+    accounts = feed.load_new(lines, dataset_dir(spark, data_dir, "deliveries", "accounts"))
+    replace_table(feed.quarantine(feed.parse_feed(lines)), dataset_dir(spark, data_dir, "deliveries", "quarantine"))
+    return feed.delivery_balance(lines, accounts)
+
+
+def feed_late_files(spark: SparkSession, data_dir: str, late_after_days: int = 1) -> DataFrame:
+    return feed.late_files(read_feed_lines(spark, data_dir), late_after_days)
+
+
 NORMALIZE_NAMES_SQL = """
 WITH h AS (
   SELECT string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), ''), ',') AS names
@@ -140,7 +153,7 @@ def _raw_sql(c: str) -> str:
 
 _TYPED_SELECT = (
     "file_name AS source_file, line_no, "
-    "TRY_CAST(nullif(regexp_extract(file_name, 'extract_date=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS extract_date, "
+    "TRY_CAST(nullif(regexp_extract(file_name, '(?:^|/)extract_date=(\\d{4}-\\d{2}-\\d{2})/', 1), '') AS DATE) AS extract_date, "
     + ", ".join(f"{_cell_sql(c)} AS {c}" for c in S.ACCOUNT_COLUMNS)
 )
 _WELL_FORMED = "len(f) = layout"
@@ -178,6 +191,37 @@ SELECT {_TYPED_SELECT} FROM d WHERE {_WELL_FORMED}
 QUALIFY row_number() OVER (PARTITION BY layout, t0 ORDER BY file_name, line_no) = 1
 """
 
+_DAY_SQL = "TRY_CAST(nullif(regexp_extract(file_name, '(?:^|/)extract_date=(\\d{4}-\\d{2}-\\d{2})/', 1), '') AS DATE)"
+
+DELIVERY_LOAD_JOB_SQL = f"""{_PARSED_SQL}
+, k AS (
+  SELECT file_name, {_cell_sql("churn")} AS churn,
+    CASE WHEN layout IS NULL OR len(f) <> layout THEN 'malformed'
+         WHEN row_number() OVER (PARTITION BY layout, len(f), t0 ORDER BY file_name, line_no) > 1 THEN 'repeated' ELSE 'loaded' END AS went
+  FROM d
+), c AS (
+  SELECT file_name, count(*) AS n, count(*) FILTER (WHERE went = 'malformed') AS m, count(*) FILTER (WHERE went = 'repeated') AS r,
+    count(*) FILTER (WHERE went = 'loaded') AS l, count(*) FILTER (WHERE went = 'loaded' AND churn = 'True.') AS x
+  FROM k GROUP BY file_name
+)
+SELECT {_DAY_SQL} AS extract_date, count(*) AS csv_files, CAST(coalesce(sum(n), 0) AS BIGINT) AS data_lines,
+  CAST(coalesce(sum(m), 0) AS BIGINT) AS malformed_lines, CAST(coalesce(sum(r), 0) AS BIGINT) AS repeated_lines,
+  CAST(coalesce(sum(l), 0) AS BIGINT) AS loaded_rows, CAST(coalesce(sum(x), 0) AS BIGINT) AS churned_rows,
+  CASE WHEN sum(l) > 0 THEN sum(x)::DOUBLE / sum(l) END AS churn_rate
+FROM (SELECT DISTINCT file_name FROM l) LEFT JOIN c USING (file_name) GROUP BY 1
+"""
+
+FEED_LATE_FILES_SQL = f"""
+WITH f AS (
+  SELECT file_name, max(received_at) AS arrived, {_DAY_SQL} AS extract_date
+  FROM account_feed_lines WHERE suffix(file_name, '.csv') GROUP BY file_name
+), g AS (SELECT *, arrived >= extract_date + INTERVAL 2 DAY AS late FROM f WHERE extract_date IS NOT NULL)
+SELECT extract_date, count(*) AS file_count, count(*) FILTER (WHERE late) AS late_files,
+  coalesce(list(file_name ORDER BY file_name) FILTER (WHERE late), []) AS late_file_names,
+  max(epoch_us(arrived) - epoch_us(extract_date::TIMESTAMP)) / 3.6e9 AS max_delay_hours
+FROM g GROUP BY extract_date
+"""
+
 FEED_LAYOUT_CHECK_SQL = f"""
 WITH a AS (
   SELECT file_name, line_no, line, received_at, suffix(file_name, '.csv') AS is_csv,

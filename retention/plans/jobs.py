@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 from retention import schema as S
 from retention.functions import expressions as E
 from retention.operators import model as M
-from retention.operators import prepare, profiling, timeline
+from retention.operators import moments, prepare, profiling, runs, timeline
 from retention.plans.modeling import FittedChurnModel
-from retention.sources.csv_files import read_csv, schema_report, write_csv, write_partitions
-from retention.sources.tables import checkpoint_root, dataset_dir, path_exists, read_accounts
+from retention.sources import feed
+from retention.sources.csv_files import NULL_MARK, read_csv, schema_report, write_csv, write_partitions
+from retention.sources.tables import (
+    checkpoint_root, dataset_dir, path_exists, read_accounts, read_feed_lines, read_job_runs)
 
 # --- EDA ------------------------------------------------------------------------------
 
@@ -40,6 +42,11 @@ def eda_reports(accounts: DataFrame) -> dict[str, DataFrame]:
     text = [c for c in cleaned.columns if types[c] == "string"]
     stats = profiling.column_stats(cleaned, cleaned.columns, label="churn").checkpoint(eager=True)
     extremes = profiling.text_extremes(cleaned, text).checkpoint(eager=True)
+    return shaped_reports(stats, extremes, text, types)
+
+
+def shaped_reports(stats: DataFrame, extremes: DataFrame, text: list[str], types: dict[str, str]) -> dict[str, DataFrame]:
+    """The four EDA reports from the statistics of each column."""
     return {
         "summary": profiling.describe_from(stats, extremes, text),
         "distribution": profiling.label_counts_from(stats, "churn"),
@@ -99,14 +106,78 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv(df, posixpath.join(out, name), mode="overwrite")
     profile_schema = reports["profile"].schema
     published = {
-        "summary": read_csv(spark, posixpath.join(out, "summary"), _SUMMARY_SCHEMA, multi_line=True),
-        "distribution": read_csv(spark, posixpath.join(out, "distribution"), _DISTRIBUTION_SCHEMA),
-        "profile": read_csv(spark, posixpath.join(out, "profile"), profile_schema),
-        "correlation": read_csv(spark, posixpath.join(out, "correlation"), _CORRELATION_SCHEMA),
+        "summary": read_csv(spark, posixpath.join(out, "summary"), _SUMMARY_SCHEMA, multi_line=True, null=NULL_MARK),
+        "distribution": read_csv(spark, posixpath.join(out, "distribution"), _DISTRIBUTION_SCHEMA, null=NULL_MARK),
+        "profile": read_csv(spark, posixpath.join(out, "profile"), profile_schema, null=NULL_MARK),
+        "correlation": read_csv(spark, posixpath.join(out, "correlation"), _CORRELATION_SCHEMA, null=NULL_MARK),
     }
     return eda_long_form(**published)
 
 
+_TEXT_SUBJECTS = [c for c in S.TEXT_COLUMNS if c not in S.PLANS + ["churn"]]
+_BACKFILL_SCHEMA = "report string, subject string, statistic string, value double, run_date date"
+
+
+def eda_rows(stats: DataFrame, by: str) -> DataFrame:
+    """The four EDA reports in long form for each group of `by`, from the statistics of its columns."""
+    name = F.col("column_name")
+    summary = [_long("summary", name, s, F.col(s)) for s in ("count", "mean", "stddev")]
+    ends = [_long("summary", name, s, F.col(f"{s}_num")) for s in ("min", "max")]
+    profile = [_long("profile", name, s, F.col(c)) for s, c in (("avg", "mean"), ("min", "min_num"), ("max", "max_num"), ("stddev", "stddev"))]
+    correlation = _long("correlation", name, "correlation", F.col("corr_zero"))
+    ones = F.coalesce("total", F.lit(0.0))
+    labels = [_long("distribution", F.lit(k), "count", n) for k, n in ((0, F.col("count") - ones), (1, ones))]
+    rows = (
+        F.when(name.isin(S.NUMERIC), F.array(*summary, *ends, *profile, correlation))
+        .when(name.isin(_TEXT_SUBJECTS), F.array(*summary))
+        .when(name == "churn", F.array(*summary, *ends, *labels))
+        .otherwise(F.array(*summary, *ends)))
+    return stats.select(by, F.inline(rows)).where((F.col("report") != "distribution") | (F.col("value") > 0))
+
+
+def eda_report_backfill(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """The EDA reports of every run date whose run is missing or failed, each from all rows delivered up to it.
+
+    With `run_date`, only that date is run, whatever the run log says. One pass over the accounts
+    gives each day's moments; any number of run dates merges those. Each date is a partition of the
+    report table, and a rerun replaces the partitions of its own dates only.
+    """
+    path = dataset_dir(spark, data_dir, "eda_report_by_date")
+    if run_date:
+        dates = spark.createDataFrame([(run_date,)], "run_date date")
+    else:
+        plan = runs.rerun_plan(read_job_runs(spark, data_dir))
+        dates = plan.where(F.col("dag_name") == "eda_report_daily").select(F.col("logical_date").alias("run_date")).checkpoint()
+    cleaned = prepare.cleaned_numbers(read_accounts(spark, data_dir), keep=["extract_date"])
+    daily = moments.daily_moments(cleaned, DESCRIBE_COLUMNS, "churn", "extract_date")
+    write_partitions(eda_rows(moments.stats_up_to(daily, dates, DESCRIBE_COLUMNS), "run_date"), path, "run_date")
+    if not path_exists(spark, path):  # no date to run, now or before
+        return spark.createDataFrame([], _BACKFILL_SCHEMA).select("run_date", "report", "subject", "statistic", "value")
+    back = spark.read.schema(_BACKFILL_SCHEMA).parquet(path).join(dates, "run_date", "left_semi")
+    return back.select("run_date", "report", "subject", "statistic", "value")
+
+
+def feed_eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The EDA reports of the delivered rows, for each header layout; files of the older one have no customer ids.
+
+    One pass over the lines profiles both layouts. Each layout's four reports are published as
+    headered CSV folders, which a rerun replaces.
+    """
+    checkpoint_root(spark)
+    out = dataset_dir(spark, data_dir, "feed_eda_report")
+    typed = feed.typed_rows(feed.parse_feed(read_feed_lines(spark, data_dir)), "layout")
+    cleaned = prepare.cleaned_numbers(typed, keep=["layout"])
+    types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
+    delivered = (F.col("layout") == len(S.RAW_NAMES)) | (F.col("column_name") != "customer_id")
+    stats = profiling.column_stats(cleaned, DESCRIBE_COLUMNS, "churn", by=["layout"]).where(delivered).checkpoint()
+    extremes = profiling.text_extremes(cleaned, _TEXT_SUBJECTS, by=["layout"]).checkpoint()
+    for (layout,) in stats.select("layout").distinct().collect():  # two at most
+        own, ends = (table.where(F.col("layout") == layout).drop("layout") for table in (stats, extremes))
+        for name, report in shaped_reports(own, ends, _TEXT_SUBJECTS, types).items():
+            write_csv(report, posixpath.join(out, f"layout={layout}", name), mode="overwrite")
+    return eda_rows(stats, "layout")
+
+
 # --- KPI ------------------------------------------------------------------------------
 
 _SEGMENT_KEYS = ["intl_plan", "vmail_plan", "state", "area_code"]
@@ -310,7 +381,7 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = prepare.encode_label(read_accounts(spark, data_dir))
     report = labelled.groupBy("churn").agg(F.count(F.lit(1)).alias("count"))
     write_csv(report, path, mode="overwrite")
-    return read_csv(spark, path, _DISTRIBUTION_SCHEMA)
+    return read_csv(spark, path, _DISTRIBUTION_SCHEMA, null=NULL_MARK)
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------

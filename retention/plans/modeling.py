@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import schema as S
+from retention.functions import expressions as E
 from retention.operators import model as M
-from retention.operators import prepare
+from retention.operators import history, prepare
 from retention.operators.ranking import row_number_global
-from retention.sources.tables import checkpoint_root, dataset_dir, read_accounts
-from retention.sources.versioned import replace_table
+from retention.sources import feed
+from retention.sources.tables import checkpoint_root, dataset_dir, read_accounts, read_feed_lines
+from retention.sources.versioned import load_model, replace_table, save_model
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +55,13 @@ class FittedChurnModel:
 
     def __init__(self, spark: SparkSession, data_dir: str, solver: str = "irls"):
         checkpoint_root(spark)
-        rows = M.with_split(M.model_rows(read_accounts(spark, data_dir)))
-        self.rows = rows.select(*S.ROW_ID, *S.MODEL_FEATURES, "churn", "is_train").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = M.with_split(M.model_rows(read_accounts(spark, data_dir))).withColumns({c: E.flag(c, S.PLAN_YES) for c in S.PLANS})
+        self.rows = rows.select(*S.ROW_ID, *S.MODEL_FEATURES, *S.PLANS, "churn", "is_train").persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.rows.where(F.col("is_train"))
         self.test = self.rows.where(~F.col("is_train"))
         try:
+            if self.train.isEmpty():
+                raise ValueError("no account row can train the model: each lacks an id or a feature, or is held out")
             self.model = M.fit(self.train, solver=solver)
         except Exception:
             self.release()
@@ -125,6 +131,125 @@ FROM c
 """
 
 
+def tree_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit boosted trees with the plan flags added, save them, and score the held-out rows.
+
+    Publishes the importance of each feature, and the area under the ROC curve of the trees and of the
+    logistic regression on the same rows.
+    """
+    out = dataset_dir(spark, data_dir, "tree_model")
+    features = [*S.MODEL_FEATURES, *S.PLANS]
+    with FittedChurnModel(spark, data_dir) as fitted:
+        trees = M.fit_trees(fitted.train, features)
+        save_model(trees, spark, posixpath.join(out, "model"))
+        scored = replace_table(M.score(trees, fitted.test).select(*S.ROW_ID, "churn", "probability"), posixpath.join(out, "scores"))
+        areas = [("trees", M.roc_auc(scored, "probability")), ("logistic regression", M.roc_auc(fitted.scored_test(), "probability"))]
+    importance = [*zip(features, map(float, trees.stages[-1].featureImportances.toArray()), strict=True)]
+    replace_table(spark.createDataFrame(areas, "model string, auc double"), posixpath.join(out, "evaluation"))
+    replace_table(spark.createDataFrame(importance, "feature string, importance double"), posixpath.join(out, "importance"))
+    return scored
+
+
+def score_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the churn model on the account table and save it; then read it back and score the delivered customers."""
+    out = dataset_dir(spark, data_dir, "delivery_scores")
+    with FittedChurnModel(spark, data_dir) as fitted:
+        save_model(fitted.model, spark, posixpath.join(out, "model"))
+    return score_deliveries(spark, data_dir)
+
+
+def score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the delivered customers that haven't left with the model saved last; the table of scores is replaced."""
+    out = dataset_dir(spark, data_dir, "delivery_scores")
+    delivered = feed.first_copies(feed.parse_feed(read_feed_lines(spark, data_dir)))
+    usable = M.model_table(delivered).where(F.col("churn") == 0).dropna(subset=S.MODEL_FEATURES)
+    scored = M.score(load_model(spark, posixpath.join(out, "model")), usable)
+    return replace_table(scored.select("source_file", "line_no", "extract_date", "customer_id", F.col("probability").alias("churn_probability")),
+                         posixpath.join(out, "scores"))
+
+
+def feed_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model features of each month's delivered rows have drifted from those of the account table."""
+    checkpoint_root(spark)
+    delivered = feed.first_copies(feed.parse_feed(read_feed_lines(spark, data_dir)))
+    month = F.trunc("extract_date", "month").alias("month")
+    found = history.drift(M.model_table(delivered).select(month, *S.MODEL_FEATURES),
+                          M.model_table(read_accounts(spark, data_dir)).select(*S.MODEL_FEATURES), "month", S.MODEL_FEATURES)
+    return found.withColumnRenamed("reference_null_share", "account_null_share")
+
+
+def model_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, how well a model fitted on what was known before it ranks that month's customers.
+
+    A training row was extracted and loaded before the month began. The loop runs once a month of the calendar.
+    """
+    rows = M.model_rows(read_accounts(spark, data_dir)).select("extract_date", "loaded_at", *S.MODEL_FEATURES, "churn")
+    rows = rows.withColumn("month", F.trunc("extract_date", "month")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum("churn").alias("c")).orderBy("month").collect()
+        found = []
+        for month, test_rows, churned in months:
+            start = F.lit(month)
+            train = rows.where((F.col("extract_date") < start) & (F.col("loaded_at") < E.day_start(start)))
+            known, left = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("churn"), F.lit(0))).first()
+            auc = None
+            if 0 < left < known and 0 < churned < test_rows:
+                auc = M.roc_auc(M.score(M.fit(train), rows.where(F.col("month") == start)), "margin")
+            found.append((month, known, test_rows, churned, auc))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(found, "month date, train_rows long, test_rows long, test_churned long, auc double")
+
+
+_BUCKETS = ["usage_category", "custserv_category"]
+FEATURE_SETS = {
+    "base": S.MODEL_FEATURES, "plans": [*S.MODEL_FEATURES, *S.PLANS], "buckets": [*S.MODEL_FEATURES, *_BUCKETS],
+    "all": [*S.MODEL_FEATURES, *S.PLANS, *_BUCKETS]}
+
+
+def model_selection_job(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated area under the ROC curve of each feature set, and the held-out area of the best one.
+
+    Folds are ranges of the hash that also splits training from held-out rows, so a customer is in one fold only.
+    """
+    high = lambda bucket: F.when(bucket == "High", 1).otherwise(0)
+    training = round(S.TRAIN_SHARE * 10_000)
+    rows = M.model_rows(read_accounts(spark, data_dir)).withColumns({
+        **{c: E.flag(c, S.PLAN_YES) for c in S.PLANS}, "usage_category": high(E.usage_category(E.total(S.MINS))),
+        "custserv_category": high(E.custserv_category()), "fold": F.floor(E.split_bucket("customer_id") / (training // folds))})
+    rows = rows.select(*FEATURE_SETS["all"], "churn", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def area(features: list[str], train, test) -> float | None:
+        known, left = rows.where(train).agg(F.count(F.lit(1)), F.coalesce(F.sum("churn"), F.lit(0))).first()
+        return M.roc_auc(M.score(M.fit(rows.where(train), features), rows.where(test)), "margin") if 0 < left < known else None
+
+    try:
+        fold = F.col("fold")
+        means = {}
+        for name, features in FEATURE_SETS.items():
+            areas = [area(features, (fold < folds) & (fold != k), fold == k) for k in range(folds)]
+            areas = [x for x in areas if x is not None]
+            means[name] = sum(areas) / len(areas) if areas else None
+        best = max((name for name in means if means[name] is not None), key=means.get, default=None)
+        held_out = area(FEATURE_SETS[best], fold < folds, fold >= folds) if best else None
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(name, mean, name == best, held_out if name == best else None) for name, mean in means.items()],
+                                 "feature_set string, mean_auc double, chosen boolean, test_auc double")
+
+
+def churn_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churners each tenth of the held-out rows holds, riskiest first."""
+    with FittedChurnModel(spark, data_dir) as fitted:
+        return M.lift_by_part(fitted.scored_test()).checkpoint()
+
+
+def model_coefficients_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model's coefficients per standard deviation of each feature."""
+    train, _ = M.split(M.model_rows(read_accounts(spark, data_dir)).select("customer_id", *S.MODEL_FEATURES, "churn"))
+    return spark.createDataFrame(M.fit_standardized(train), "feature string, coefficient double, mean double, stddev double")
+
+
 def churn_scoring_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores of every current, not yet churned customer, ranked; the table is replaced each run."""
     current = prepare.latest_per_key(read_accounts(spark, data_dir))

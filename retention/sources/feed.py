@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from retention import schema as S
 from retention.functions import expressions as E
-from retention.sources.tables import checkpoint_root
+from retention.sources.tables import checkpoint_root, path_exists
 from retention.sources.versioned import replace_table
 
 BOM = "\ufeff"
@@ -39,7 +39,7 @@ BOM = "\ufeff"
 _FIELD = ',((?:"[^"]*+"|[^,"]++)*+(?:"[^"]*+\\z)?)'
 # Marks field starts in the fast path; lines that already hold it take the exact path.
 _MARK = "\u0001"
-_EXTRACT_DATE = r"extract_date=(\d{4}-\d{2}-\d{2})"
+_EXTRACT_DATE = r"(?:^|/)extract_date=(\d{4}-\d{2}-\d{2})/"
 
 INGEST_COLUMNS = ["source_file", "line_no", "extract_date"] + S.ACCOUNT_COLUMNS
 QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "field_count", "expected_count", "reason"]
@@ -155,13 +155,14 @@ def extract_date_of(path: Column) -> Column:
     return F.try_to_date(F.nullif(F.regexp_extract(path, _EXTRACT_DATE, 1), F.lit("")), "yyyy-MM-dd")
 
 
-def typed_rows(parsed: ParsedFeed) -> DataFrame:
-    """One typed row per well-formed data line: source_file, line_no, extract_date, 22 fields."""
+def typed_rows(parsed: ParsedFeed, *more: str) -> DataFrame:
+    """One typed row per well-formed data line: source_file, line_no, extract_date, 22 fields, and `more` of its columns."""
     return parsed.well_formed().select(
         F.col("file_name").alias("source_file"),
         "line_no",
         extract_date_of(F.col("file_name")).alias("extract_date"),
         *[_typed_cell(c).alias(c) for c in S.ACCOUNT_COLUMNS],
+        *more,
     )
 
 
@@ -310,10 +311,61 @@ def first_copies(parsed: ParsedFeed) -> DataFrame:
     Earlier means smaller (file, line). The smallest place per (layout, text) is kept, and
     repeats collapse before the shuffle. Only the texts travel; their cells are parsed after it.
     """
+    return typed_rows(_firsts(parsed))
+
+
+def _firsts(parsed: ParsedFeed) -> ParsedFeed:
     firsts = parsed.well_formed().groupBy("layout", "text").agg(F.min(F.struct("file_name", "line_no")).alias("_at"))
     fields = split_fields(F.col("text")).alias("fields")
-    lines = firsts.select("_at.*", "layout", "text", fields, F.col("layout").alias("field_count"))
-    return typed_rows(ParsedFeed(lines))
+    return ParsedFeed(firsts.select("_at.*", "layout", "text", fields, F.col("layout").alias("field_count")))
+
+
+LOADED_COLUMNS = [*INGEST_COLUMNS, "line_digest"]
+
+
+def load_new(lines: DataFrame, accounts_path: str) -> DataFrame:
+    """Append to the account table the delivered lines that it doesn't hold yet, and return the whole table.
+
+    Every stored row carries a digest of its line and layout, so the table itself is the record of
+    what was loaded: a rerun finds all digests and adds nothing, and after a load that failed
+    midway the next one adds what is missing. Of equal lines in one load the first is stored.
+    """
+    spark = lines.sparkSession
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.col("layout").cast("string"), "text"), 256)).alias("line_digest")
+    found = _firsts(parse_feed(lines))
+    rows = typed_rows(ParsedFeed(found.lines.select("*", digest)), "line_digest")
+    if path_exists(spark, accounts_path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(accounts_path).select("line_digest"), "line_digest", "left_anti")
+    rows.select(LOADED_COLUMNS).write.mode("append").partitionBy("extract_date").parquet(accounts_path)
+    return spark.read.schema(rows.schema).parquet(accounts_path).select(LOADED_COLUMNS)
+
+
+def delivery_balance(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per extract date: CSV files, their data lines, and how many were malformed, repeated or loaded."""
+    files = layout_check(lines).where("is_csv").select(F.col("file_name").alias("source_file"), "data_lines", "malformed_lines")
+    loaded = accounts.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.count_if(F.col("churn") == F.lit(S.CHURN_YES)).alias("churned_rows"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    days = files.join(loaded, "source_file", "left").groupBy(extract_date_of(F.col("source_file")).alias("extract_date")).agg(
+        F.count(F.lit(1)).alias("csv_files"), *(total(name).alias(name) for name in ("data_lines", "malformed_lines", "loaded_rows", "churned_rows")))
+    return days.select(
+        "extract_date", "csv_files", "data_lines", "malformed_lines",
+        (F.col("data_lines") - F.col("malformed_lines") - F.col("loaded_rows")).alias("repeated_lines"),
+        "loaded_rows", "churned_rows", F.try_divide("churned_rows", "loaded_rows").alias("churn_rate"))
+
+
+def late_files(lines: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per extract date: its CSV files, and the names of those that arrived more than `late_after_days` days after it.
+
+    Lines are reduced to one row for each file before names are gathered.
+    """
+    day = extract_date_of(F.col("file_name"))
+    files = lines.where(F.col("file_name").endswith(".csv") & day.isNotNull()).groupBy("file_name").agg(F.max("received_at").alias("arrived"))
+    late = F.datediff(F.col("arrived").cast("date"), F.col("extract_date")) > late_after_days
+    return files.withColumn("extract_date", day).groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("file_count"), F.count_if(late).alias("late_files"),
+        F.sort_array(F.collect_list(F.when(late, F.col("file_name")))).alias("late_file_names"),
+        F.max(E.hours_between(E.day_start("extract_date"), F.col("arrived"))).alias("max_delay_hours"))
 
 
 def ingest(lines: DataFrame, accounts_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ import posixpath
 import re
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from retention.operators.prepare import latest_per_key
@@ -93,6 +94,19 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: i
     return spark.read.parquet(target)
 
 
+def save_model(model, spark: SparkSession, path: str) -> None:
+    """Save a fitted MLlib model as the next version under `path`."""
+    target = version_path(path, _next_version(spark, path))
+    model.write().save(target)
+    fs, done = filesystem(spark, posixpath.join(target, "_SUCCESS"))
+    fs.create(done).close()
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest model saved under `path`."""
+    return PipelineModel.load(version_path(path, committed_versions(spark, path)[-1]))
+
+
 def replace_version(df: DataFrame, path: str, version: int, partition_by: Sequence[str] = ()) -> None:
     """Write `df` as version `version`, replacing a partial or earlier write of it."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(version_path(path, version))

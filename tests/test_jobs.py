@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from retention import schema as S
 from retention.plans import accounts, jobs, modeling, profiles
-from retention.sources.csv_files import read_csv, write_csv
-from retention.sources.tables import read_accounts
+from retention.sources import feed
+from retention.sources.csv_files import NULL_MARK, read_csv, write_csv
+from retention.sources.tables import dataset_dir, read_accounts, read_feed_lines
 from retention.sources.versioned import committed_versions, read_current, replace_table, upsert_latest
 from tests.compare import data_dir, same_rows
 
@@ -91,6 +92,60 @@ def test_csv_roundtrip_ignores_stray_and_header_only_parts(spark):
     assert ok, why
 
 
+def test_published_texts_keep_their_spaces_and_nulls(spark):
+    path = posixpath.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "report")
+    texts = ["OH ", " OH", "", None, "OH", 'a "b", c', " ", "\t"]
+    write_csv(spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, text string"), path)
+    back = read_csv(spark, path, spark.createDataFrame([], "k int, text string").schema, null=NULL_MARK)
+    assert [row["text"] for row in back.orderBy("k").collect()] == texts
+
+
+def test_published_kpi_report_is_the_returned_one(spark):
+    report = jobs.kpi_report_job(spark, SF)
+    published = read_csv(spark, posixpath.join(dataset_dir(spark, SF, "kpi_report"), "kpis"), report.schema, null=NULL_MARK)
+    ok, why = same_rows(published.collect(), report.collect())
+    assert ok, why
+
+
+def test_backfilled_dates_equal_the_report_up_to_them(spark):
+    rows = jobs.eda_report_backfill(spark, SF).collect()
+    dates = sorted({row["run_date"] for row in rows})
+    assert len(dates) > 1
+    for day in (dates[0], dates[-1]):
+        until = read_accounts(spark, SF).where(F.col("extract_date") <= F.lit(day))
+        ok, why = same_rows([tuple(row)[1:] for row in rows if row["run_date"] == day], jobs.eda_long_form(**jobs.eda_reports(until)).collect(), rel=1e-9)
+        assert ok, why
+
+
+def test_backfill_of_one_date_leaves_the_others(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = [dt.date(2025, 1, k) for k in (1, 2, 3)]
+    # Made-up accounts: day charges without any spread, as an exact zero shows.
+    accounts_ = [{f.name: {"int": k, "double": 0.1, "string": "True." if k % 2 else "x", "date": days[k % 3]}.get(f.dataType.simpleString()) for f in S.STORED_SCHEMA} for k in range(7)]
+    table = spark.createDataFrame(accounts_, S.STORED_SCHEMA)
+    table.write.parquet(f"{folder}/subscriber_accounts.parquet")
+    for day in (days[1], dt.date(2024, 1, 1), days[1]):
+        rows = jobs.eda_report_backfill(spark, folder, day).collect()
+        until = table.where(F.col("extract_date") <= F.lit(day))
+        ok, why = same_rows([tuple(row)[1:] for row in rows], jobs.eda_long_form(**jobs.eda_reports(until)).collect())
+        assert ok and {row["run_date"] for row in rows} == {day}, why
+    assert spark.read.parquet(dataset_dir(spark, folder, "eda_report_by_date")).select("run_date").distinct().count() == 2
+
+
+def test_each_layout_gets_the_reports_of_its_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = read_feed_lines(spark, SF).where("line_no < 300")
+    older = lines.withColumns({"file_name": F.concat(F.lit("older/"), "file_name"), "line": F.regexp_replace("line", "^[^,]*,", "")})
+    lines.unionByName(older.where("line_no < 200")).write.parquet(f"{folder}/account_feed_lines.parquet")
+    rows = jobs.feed_eda_report_job(spark, folder).collect()
+    typed = feed.typed_rows(feed.parse_feed(read_feed_lines(spark, folder)), "layout")
+    for layout in (21, 22):
+        own = [tuple(row)[1:] for row in rows if row["layout"] == layout]
+        expected = jobs.eda_long_form(**jobs.eda_reports(typed.where(F.col("layout") == layout))).collect()
+        ok, why = same_rows(own, [row for row in expected if layout == 22 or row["subject"] != "customer_id"])
+        assert ok, why
+
+
 def test_snapshot_rerun_replaces_only_its_date(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = posixpath.join(folder, "snapshots")

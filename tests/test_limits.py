@@ -40,9 +40,13 @@ def test_local_times_ignore_the_session_zone(spark, zone):
 
 def test_scores_fall_into_a_bounded_number_of_bins(spark):
     scored = spark.range(5000).select((F.col("id") * 1.5).alias("score"), (F.col("id") % 7 > F.lit(3)).cast("int").alias("churn"))
-    few = model.binned(scored, "score", 1000)
-    assert few.select("score").distinct().count() == 1000
-    assert model.roc_auc(few, "score") == pytest.approx(model.roc_auc(scored, "score"), abs=1e-3)
+    extreme = scored.limit(0).union(scored.sparkSession.createDataFrame([(1e7, 1)], scored.schema))
+    ties = spark.range(4000).select(F.lit(7.0).alias("score"), F.lit(1).alias("churn"))
+    rare = spark.range(20).select((7.0 + F.col("id") / 100).alias("score"), F.lit(0).alias("churn"))
+    for table in (scored, scored.union(extreme), scored.union(ties), ties.union(rare), ties.union(rare).union(extreme)):
+        few = model.binned(table, "score", 1000)
+        assert few.select("score").distinct().count() <= 1000
+        assert model.roc_auc(few, "score") == pytest.approx(model.roc_auc(table, "score"), abs=2e-3)
 
 
 def test_one_delivery_is_no_label_change(spark):
