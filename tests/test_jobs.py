@@ -134,9 +134,11 @@ def test_backfill_of_one_date_leaves_the_others(spark):
 
 def test_each_layout_gets_the_reports_of_its_rows(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # These files have the older layout; a customer id is made up for a copy of them.
     lines = read_feed_lines(spark, SF).where("line_no < 300")
-    older = lines.withColumns({"file_name": F.concat(F.lit("older/"), "file_name"), "line": F.regexp_replace("line", "^[^,]*,", "")})
-    lines.unionByName(older.where("line_no < 200")).write.parquet(f"{folder}/account_feed_lines.parquet")
+    first = F.when(F.col("line_no") == 1, "Customer ID,").otherwise(F.concat(F.lit("C"), F.col("line_no").cast("string"), F.lit(",")))
+    newer = lines.withColumns({"file_name": F.concat(F.lit("newer/"), "file_name"), "line": F.concat(first, F.regexp_replace("line", "^\ufeff", ""))})
+    lines.unionByName(newer.where("line_no < 200")).write.parquet(f"{folder}/account_feed_lines.parquet")
     rows = jobs.feed_eda_report_job(spark, folder).collect()
     typed = feed.typed_rows(feed.parse_feed(read_feed_lines(spark, folder)), "layout")
     for layout in (21, 22):
