@@ -1,25 +1,30 @@
 """HTML extraction: the article of a web page, found by comparing it with its nearest neighbour.
 
-Pages of one host that are close by URL share their frame: menus, notices, footers. Pages are sorted by host and
-path, each is set beside the neighbour whose URL is most like its own, and the lines that both have in the same
-order are taken for the frame. Copies of a page are passed over, as they share its article too. The page's markup then has the last word: it names some parts as the article and
-others as what never belongs to one.
+Pages of one host that are close by URL share their frame: menus, notices, footers. Copies of a page are put together
+first, as they share its article too. What is left is ordered by host and path; each page is set beside the two next to
+it, and loses the lines that it has in the same order as the one whose URL is more like its own.
+
+The page's markup then corrects the result in three cases. Lines inside a marked article stay, even if the neighbour has
+them too. With an article marked, lines outside it go. Lines in parts that never belong to an article (scripts, menus,
+forms, and parts named so) go. `corrected` counts the lines that this changes.
 """
 
 from __future__ import annotations
 
-import pickle
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 from os.path import commonprefix
-from tempfile import SpooledTemporaryFile
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from retention.operators.ranking import row_number_global
 
 _ARTICLE, _OTHER, _FRAME = range(3)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,7 +53,7 @@ class _Lines(HTMLParser):
         part = self._part(tag, dict(attrs))
         if tag in _INLINE and part == self._open[-1][1]:
             return
-        self._end_line()
+        self.end_line()
         while self._open[-1][0] == "p" and tag not in _INLINE:  # a block ends an open paragraph
             self._open.pop()
             part = self._part(tag, dict(attrs))
@@ -66,141 +71,173 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if any(tag == name for name, _ in self._open[1:]):
-            self._end_line()
+            self.end_line()
             while self._open.pop()[0] != tag:
                 pass
         elif tag not in _INLINE:
-            self._end_line()
+            self.end_line()
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)
 
-    def _end_line(self) -> None:
+    def end_line(self) -> None:
         if line := " ".join("".join(self._text).split()):
             self.lines.append((line, self._open[-1][1]))
         self._text.clear()
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-
 def page_lines(html: str) -> list[tuple[str, int]]:
+    """Each text block of a page and the part of the page that it stands in."""
     parser = _Lines()
-    parser.feed(html)
+    # No tag ends after the last ">", so the rest is text, which the parser needn't search for tags again and again.
+    end = html.rfind(">") + 1
+    parser.feed(html[:end])
     parser.close()
+    if end < len(html):
+        parser.handle_data(unescape(html[end:]))
+    parser.end_line()
     return parser.lines
 
 
-def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
+_MOST_BITS = 1 << 28  # that an alignment holds at once
+
+
+def shared_lines(ours: list, theirs: list) -> set[int]:
     """The places in `ours` of a longest common subsequence of both."""
-    same = 0
-    while same < min(len(ours), len(theirs)) and ours[same] == theirs[same]:
-        same += 1
-    found = {*range(same)}
-    places = defaultdict(list)
-    for k in range(len(theirs) - 1, same - 1, -1):
-        places[theirs[k]].append(k)
-    # For each length the place in `theirs` where such a subsequence ends first, and how it got there.
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for k in range(same, len(ours)):
-        for place in places[ours[k]] if ours[k] in places else ():
-            length = bisect_left(ends, place)
-            chain = (k, chains[length - 1] if length else None)
-            ends[length:length + 1], chains[length:length + 1] = [place], [chain]
-    chain = chains[-1] if chains else None
-    while chain:
-        found.add(chain[0])
-        chain = chain[1]
+    start, end, least = 0, 0, min(len(ours), len(theirs))
+    while start < least and ours[start] == theirs[start]:
+        start += 1
+    while end < least - start and ours[-1 - end] == theirs[-1 - end]:
+        end += 1
+    middle = _common(ours[start : len(ours) - end], theirs[start : len(theirs) - end])
+    return {*range(start), *(start + k for k in middle), *range(len(ours) - end, len(ours))}
+
+
+def _rows(ours: list, theirs: list) -> Iterator[int]:
+    """For each of our lines, a number with a zero bit where the longest common subsequence up to that line grows
+    with their next one. One addition treats all their lines at once."""
+    places: dict = {}
+    for k, line in enumerate(theirs):
+        places[line] = places.get(line, 0) | 1 << k
+    every = row = (1 << len(theirs)) - 1
+    for line in ours:
+        hit = row & places.get(line, 0)
+        row = (row + hit | row - hit) & every
+        yield row
+
+
+def _common(ours: list, theirs: list) -> list[int]:
+    if not ours or not theirs:
+        return []
+    if len(ours) > 1 and len(ours) * len(theirs) > _MOST_BITS:
+        # Where a best alignment of the first half ends and one of the second begins.
+        half = len(ours) // 2
+        upto = _lengths(ours[:half], theirs)
+        after = _lengths(ours[half:][::-1], theirs[::-1])
+        cut = int(np.argmax(upto + after[::-1]))
+        return _common(ours[:half], theirs[:cut]) + [half + k for k in _common(ours[half:], theirs[cut:])]
+    rows, found = [*_rows(ours, theirs)], []
+    i, j = len(ours), len(theirs)
+    while i and j:
+        bit = 1 << j - 1
+        if rows[i - 1] & bit:
+            j -= 1
+        elif i > 1 and not rows[i - 2] & bit:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append(i)
     return found
 
 
-def are_copies(ours: list[tuple[str, int]], theirs: list[tuple[str, int]]) -> bool:
-    """Whether two pages share four fifths of their text outside marked frames.
-
-    Lines count by the square of their length: an article's are long, while menus, dates and counters are short.
-    """
-    ours, theirs = ([line for line, part in lines if part != _FRAME] for lines in (ours, theirs))
-    weight = lambda lines: sum(len(line) ** 2 for line in lines)
-    return weight(ours[k] for k in shared_lines(ours, theirs)) >= 0.8 * max(weight(ours), weight(theirs))
+def _lengths(ours: list, theirs: list) -> np.ndarray:
+    """The length of the longest common subsequence of `ours` and the first 0, 1, 2, ... of `theirs`."""
+    row = 0
+    for row in _rows(ours, theirs):
+        pass
+    bits = np.frombuffer(row.to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(1 - np.unpackbits(bits, count=len(theirs), bitorder="little").astype(np.int64)))
 
 
-def article_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]]) -> str:
-    """The lines that differ from the neighbour's, as far as the markup bears that out.
+def frame_lines(lines: list[tuple[str, int]], neighbour: list[int]) -> set[int]:
+    """The places of the lines that a page shares with its neighbour (given by hashes), if that is no copy of it.
 
-    A line inside the page's article stays even if the neighbour has it too. With an article marked, nothing outside it belongs to it; a marked frame never does.
+    Pages that share four fifths of their text outside marked frames are copies. Lines count by the square of their
+    length: an article's are long, while menus, dates and counters are short.
     """
-    frame = shared_lines([line for line, _ in lines], [line for line, _ in neighbour])
+    shared = shared_lines(_hashes(lines).tolist(), neighbour)
+    weight = lambda places: sum(len(lines[k][0]) ** 2 for k in places if lines[k][1] != _FRAME)
+    return set() if shared and weight(shared) >= 0.8 * weight(range(len(lines))) else shared
+
+
+def article_text(lines: list[tuple[str, int]], frame: set[int]) -> tuple[str, int]:
+    """The lines outside the frame after the markup's corrections, and how many those are."""
     marked = any(part == _ARTICLE for _, part in lines)
-    return "\n".join(line for k, (line, part) in enumerate(lines) if part == _ARTICLE or part == _OTHER and not marked and k not in frame)
+    kept = [k for k, (_, part) in enumerate(lines) if part == _ARTICLE or part == _OTHER and not marked and k not in frame]
+    return "\n".join(lines[k][0] for k in kept), len({*range(len(lines))} - frame ^ {*kept})
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """`pages` (url, html) with the main text of each page in `text`, replacing a column of that name.
+    """`pages` (url, html) with text, the main text of each page, in place of html, and corrected.
 
     Blocks are joined by \\n, with white space inside them turned into single spaces and character references
-    decoded. A page without article text, and a null or empty html, gives an empty text. Pages without a URL
-    count as one host. A page is compared with the nearest page on its host that is no copy of it, however many
-    copies lie between; without any it is judged by its markup alone. An empty table gives an empty table. Sorting by URL splits a host of any size over many tasks; neighbours are sought within a task.
+    decoded. A page without article text, and a null or empty html, gives an empty text. Pages without a URL count as
+    one host. Copies are pages of a host with the same three longest lines; however many there are, all are compared
+    with the same neighbours. A page whose neighbours are copies of it all the same, or that has none, is judged by its
+    markup alone. Texts don't depend on how the pages are partitioned. An empty table gives an empty table.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    others = [name for name in pages.columns if name.lower() not in ("html", "text")]
-    rows = pages.select(F.struct(*(pages[name] for name in others)).alias("row"), "html", address.alias("address"))
-    schema = rows.select("row", "html").schema.add("text", "string")
-
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, last, copies = None, None, _Waiting()
-        for row, address, lines in _pages(batches):
-            page = address, lines
-            if lines and last and not (_host(last) == _host(page) and are_copies(last[1], lines)):
-                yield from copies.extracted(before, page)
-                before, copies = last, _Waiting()
-            if not lines or any(part == _ARTICLE for _, part in lines):
-                yield _with_text(row, article_text(lines, []))
-            else:
-                copies.add(row, page)
-            last = page if lines else last
-        yield from copies.extracted(before, None)
-
-    text = rows.repartitionByRange("address").sortWithinPartitions("address").mapInArrow(differ, schema)
-    return text.select(
-        *(F.col("html") if name.lower() == "html" else F.col("row").getField(name).alias(name) for name in pages.columns if name.lower() != "text"), "text")
-
-
-def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, str, list]]:
-    for batch in batches:
-        for k, (html, address) in enumerate(zip(batch["html"].to_pylist(), batch["address"].to_pylist(), strict=True)):
-            yield batch.slice(k, 1), address, page_lines(html or "")
+    others = [name for name in pages.columns if name.lower() not in ("html", "text", "corrected")]
+    rows = pages.select(F.struct(*(pages[name] for name in others)).alias("row"), "html", address.alias("address"),
+                        F.substring_index(address, "/", 1).alias("host"))
 
+    kinds = rows.select("host", "address", "html").mapInArrow(_outlines, "host string, address string, kind long, outline binary")
+    firsts = kinds.groupBy("host", "kind").agg(F.min(F.struct("address", "outline")).alias("first")).select("host", "kind", "first.*")
+    placed = row_number_global(firsts, [F.col(name) for name in ("host", "address", "kind")], "place")
+    beside = placed.select(F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"), F.col("host").alias("of"), F.struct("address", "outline").alias("page"))
+    near = placed.select("place", "host", "kind").join(beside, "place").where("host = of").groupBy("host", "kind").agg(F.collect_list("page").alias("near"))
 
-class _Waiting:
-    """Copies of one page that wait for the next other page, on disk if they are many."""
+    parsed = rows.mapInArrow(_parsed, rows.select("row", "host", "address").schema.add("kind", "long").add("lines", ArrayType(StringType())).add("parts", "binary"))
+    compared = parsed.join(near, ["host", "kind"], "left").select("row", "address", "lines", "parts", "near")
+    done = compared.mapInArrow(_differ, compared.select("row").schema.add("text", "string").add("corrected", "long"))
+    return done.select(*(F.col("row").getField(name).alias(name) for name in others), "text", "corrected")
 
-    def __init__(self) -> None:
-        self._file, self._count, self._schema = None, 0, None
 
-    def add(self, row: pa.RecordBatch, page: tuple[str, list]) -> None:
-        self._file = self._file or SpooledTemporaryFile(16 << 20)
-        self._schema = row.schema
-        self._count += 1
-        pickle.dump((row.serialize().to_pybytes(), page), self._file)
+def _hashes(lines: list[tuple[str, int]]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) >> 1 for line, _ in lines], np.int64)
 
-    def extracted(self, before: tuple[str, list] | None, after: tuple[str, list] | None) -> Iterator[pa.RecordBatch]:
-        if not self._file:
-            return
-        with self._file as file:
-            file.seek(0)
-            for _ in range(self._count):
-                row, page = pickle.load(file)
-                near = [other for other in (before, after) if other and _host(other) == _host(page) and not are_copies(page[1], other[1])]
-                best = max(near, key=lambda other: len(commonprefix([page[0], other[0]])), default=("", []))
-                yield _with_text(pa.ipc.read_record_batch(row, self._schema), article_text(page[1], best[1]))
 
+def _kind(lines: list[tuple[str, int]]) -> int:
+    """The same number for copies of a page: it comes from the three longest lines outside marked frames."""
+    longest = sorted({line for line, part in lines if part != _FRAME}, key=lambda line: (-len(line), line))[:3]
+    return xxhash.xxh64_intdigest("\n".join(longest).encode("utf-8", "replace")) >> 1
 
-def _host(page: tuple[str, list]) -> str:
-    return page[0].split("/", 1)[0]
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = [page_lines(html or "") for html in batch["html"].to_pylist()]
+        found = pa.RecordBatch.from_arrays(
+            [batch["host"], batch["address"], pa.array([*map(_kind, pages)], pa.int64()), pa.array([_hashes(lines).tobytes() for lines in pages], pa.binary())],
+            ["host", "address", "kind", "outline"])
+        yield found.filter(pa.array([bool(lines) for lines in pages], pa.bool_()))
 
 
-def _with_text(row: pa.RecordBatch, text: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([row["row"], row["html"], pa.array([text])], ["row", "html", "text"])
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = [page_lines(html or "") for html in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["row"], batch["host"], batch["address"], pa.array([*map(_kind, pages)], pa.int64()),
+             pa.array([[line for line, _ in lines] for lines in pages], pa.list_(pa.string())), pa.array([bytes(part for _, part in lines) for lines in pages], pa.binary())],
+            ["row", "host", "address", "kind", "lines", "parts"])
+
+
+def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for address, texts, parts, near in zip(*(batch[name].to_pylist() for name in ("address", "lines", "parts", "near")), strict=True):
+            lines, frame = [*zip(texts, parts, strict=True)], set()
+            nearest = sorted(near or [], key=lambda page: (-len(commonprefix([page["address"], address])), page["address"], page["outline"]))
+            for page in nearest:
+                frame = frame or frame_lines(lines, np.frombuffer(page["outline"], np.int64).tolist())
+            found.append(article_text(lines, frame))
+        yield pa.RecordBatch.from_arrays(
+            [batch["row"], pa.array([text for text, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["row", "text", "corrected"])
