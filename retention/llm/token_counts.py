@@ -7,18 +7,17 @@ the content. Each run joins it, encodes the distinct contents it lacks and appen
 from __future__ import annotations
 
 import hashlib
-import json
-import os
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KNOWN_WORDS = 500_000  # that a task remembers
+from retention.llm.encoding import encoder, ignores_white_space, text_slices
+
+_AT_ONCE = 16 << 20  # bytes of text
 _CACHE = "tokenizer string, content binary, n_tokens long"
 
 
@@ -37,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, limit: in
     version = hashlib.sha256(model).hexdigest()
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    if is_json and _ignores_white_space(model):
+    if is_json and ignores_white_space(model):
         text = F.regexp_replace(text, r"[ \t-\r]+", " ")
     made = {"n_bytes", "n_tokens", "over_limit"}
     rows = docs.select(F.struct(*(docs[name] for name in docs.columns if name.lower() not in made)).alias("row"), text.alias("normal"),
@@ -52,14 +51,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, limit: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(shared.value, is_json)
         for batch in batches:
-            found = [n for part in batched(batch["normal"].to_pylist(), 32) for n in count([*part])]
-            yield pa.RecordBatch.from_arrays([batch["content"], pa.array(found, pa.int64())], ["content", "n_tokens"])
+            for part in text_slices(batch["normal"], _AT_ONCE):
+                yield pa.RecordBatch.from_arrays([batch["content"][part], pa.array(count(batch["normal"][part]))], ["content", "n_tokens"])
 
     missing.mapInArrow(encode, "content binary, n_tokens long").select(
         F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache_dir)
 
+    # Made anew, the key hides that the counts are dealt by content already. So both sides of the join are shuffled for
+    # it, and Spark can split the copies of a text that a large part of all rows share.
+    counts = _cached(spark, cache_dir, version).select(F.substring("content", 1, 32).alias("content"), "n_tokens")
     n_tokens = F.col("n_tokens")
-    return rows.join(_cached(spark, cache_dir, version), "content").select("row.*", "n_bytes", "n_tokens", (n_tokens > limit).alias("over_limit"))
+    return rows.join(counts, "content").select("row.*", "n_bytes", "n_tokens", (n_tokens > limit).alias("over_limit"))
 
 
 def _cached(spark, cache_dir: str, version: str) -> DataFrame | None:
@@ -73,34 +75,11 @@ def _cached(spark, cache_dir: str, version: str) -> DataFrame | None:
     return cache.where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
 
-def _ignores_white_space(model: bytes) -> bool:
-    """Whether the tokenizer itself turns any run of white space into one space first."""
-    normalizer = json.loads(model)["normalizer"] or {}
-    steps = normalizer.get("normalizers", [normalizer])
-    return any(step.get("pattern") == {"Regex": r"\s+"} and step.get("content") == " " for step in steps)
-
-
-def _counter(model: bytes, is_json: bool):
-    if not is_json:
-        from sentencepiece import SentencePieceProcessor
-
-        pieces = SentencePieceProcessor(model_proto=model)
-        return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(model.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    count = lambda texts: [len(found) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    # Where white space only parts words, a text has the tokens of its words, and most words have been seen before.
-    return partial(_by_word, count, {}) if _ignores_white_space(model) and count([" "]) == [0] else count
-
+def _counter(model: bytes, is_json: bool) -> Callable[[pa.Array], np.ndarray]:
+    if is_json:
+        encode = encoder(model)
+        return lambda texts: np.diff(encode(texts)[1], prepend=0)
+    from sentencepiece import SentencePieceProcessor
 
-def _by_word(count, known: dict[bytes, int], texts: list[str]) -> list[int]:
-    if len(known) > _KNOWN_WORDS:
-        known.clear()
-    words = [text.encode().split() for text in texts]
-    new = [*{*chain(*words)} - known.keys()]
-    known.update(zip(new, count([word.decode() for word in new]), strict=True))
-    return [sum(map(known.__getitem__, own)) for own in words]
+    pieces = SentencePieceProcessor(model_proto=model)
+    return lambda texts: np.array([len(ids) for ids in pieces.encode(texts.to_pylist(), num_threads=1)], np.int64)
