@@ -43,8 +43,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     odds = F.try_divide(luck / (1 - luck) * (1 - chance), chance)
     ranked = (
         units.where("words > 0").join(targets, units["source"].eqNullSafe(targets["of"])).drop("of")
-        .where("rest > 0").withColumn("rank", odds).withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * _BINS)))
-    # Running totals over a source of any size: totals per bin of ranks first, then inside each bin.
+        .where("rest > 0").withColumn("rank", odds).withColumn("bin", F.floor(luck * _BINS)))
+    # Running totals over a source of any size: totals per bin first, then inside each bin. Within a source ranks
+    # ascend with the draws, which fill bins evenly.
     bins = ranked.groupBy("source", "bin").agg(F.sum("words").alias("in_bin"))
     bins = bins.select(
         F.col("source").alias("of"), F.col("bin").alias("in"),
