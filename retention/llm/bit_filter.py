@@ -10,11 +10,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retention.llm.text import as_bytes, mix
 
 _SEGMENTS = 64
+_SALTS = 64  # merges of one segment that run side by side
 
 
 class BitFilter:
@@ -36,26 +39,55 @@ def _spots(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build(texts: DataFrame, values: Callable[[list[bytes]], np.ndarray], size: int) -> BitFilter:
-    """The filter over what `values` finds in the texts (the only column); `size` bits, a multiple of 512."""
+    """The filter over what `values` finds in the texts (the only column); `size` bits, a multiple of 512.
+
+    Each task marks its own bits. These are merged by segment in two steps, one after another, so no task holds more
+    than one segment, however many tasks there are.
+    """
     part = size // _SEGMENTS
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros((2, size // 8), np.uint8)
+        for batch in batches:
+            for spots in _spots(values(as_bytes(batch.column(0))), size):
+                spots, times = np.unique(spots, return_counts=True)
+                place, bit = (spots >> np.uint64(3)).astype(np.int64), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8)
+                again = (times > 1) | (bits[0, place] & bit > 0)
+                np.bitwise_or.at(bits[0], place, bit)
+                np.bitwise_or.at(bits[1], place[again], bit[again])
+        task = TaskContext.get().partitionId()
+        for k in range(_SEGMENTS):
+            yield _packed(k, task, bits[:, k * part // 8 : (k + 1) * part // 8])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, bits = None, None
         for batch in batches:
-            spots = np.sort(np.concatenate(_spots(values(as_bytes(batch.column(0))), size)))
-            ends = np.searchsorted(spots, np.arange(_SEGMENTS + 1, dtype=np.uint64) * np.uint64(part))
-            found = [(k, (spots[a:b] - np.uint64(k * part)).astype(np.uint32).tobytes()) for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([k for k, _ in found], pa.int64()), "spots": pa.array([x for _, x in found], pa.binary())})
-
-    def fill(table: pa.Table) -> pa.Table:
-        counts = np.zeros(part, np.uint8)
-        for spots in table["spots"].to_pylist():
-            spots, times = np.unique(np.frombuffer(spots, np.uint32), return_counts=True)
-            counts[spots] = np.minimum(counts[spots] + np.minimum(times, 2), 2)
-        return pa.table({"segment": table["segment"][:1], **{f"bits{n}": pa.array([np.packbits(counts >= n, bitorder="little").tobytes()]) for n in (1, 2)}})
-
-    marked = texts.mapInArrow(mark, "segment long, spots binary")
-    rows = marked.groupBy("segment").applyInArrow(fill, "segment long, bits1 binary, bits2 binary").collect()
-    once, twice = np.zeros((_SEGMENTS, part // 8), np.uint8), np.zeros((_SEGMENTS, part // 8), np.uint8)
-    for row in rows:
-        once[row["segment"]], twice[row["segment"]] = np.frombuffer(row["bits1"], np.uint8), np.frombuffer(row["bits2"], np.uint8)
-    return BitFilter(once.ravel(), twice.ravel())
+            for segment, task, packed in zip(*(batch[name].to_pylist() for name in ("segment", "task", "bits")), strict=True):
+                if bits is not None and segment != at[0]:
+                    yield _packed(*at, bits)
+                    bits = None
+                if bits is None:
+                    at, bits = (segment, task), np.zeros((2, part // 8), np.uint8)
+                once, twice = _unpacked(packed, part)
+                bits[1] |= twice | (bits[0] & once)  # what both have once, the union has twice
+                bits[0] |= once
+        if bits is not None:
+            yield _packed(*at, bits)
+
+    schema = "segment long, task long, bits binary"
+    marked = texts.mapInArrow(mark, schema)
+    for salts in (_SALTS, 1):
+        marked = marked.repartition("segment", F.col("task") % salts).sortWithinPartitions("segment").mapInArrow(merge, schema)
+    whole = np.zeros((2, _SEGMENTS, part // 8), np.uint8)
+    for row in marked.collect():  # one row for each segment
+        whole[:, row["segment"]] = _unpacked(row["bits"], part)
+    return BitFilter(*whole.reshape(2, -1))
+
+
+def _unpacked(packed: bytes, part: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 2 * part // 8, "zstd", asbytes=True), np.uint8).reshape(2, -1)
+
+
+def _packed(segment: int, task: int, bits: np.ndarray) -> pa.RecordBatch:
+    packed = pa.compress(np.ascontiguousarray(bits).tobytes(), "zstd", asbytes=True)
+    return pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int64()), "task": pa.array([task], pa.int64()), "bits": pa.array([packed], pa.binary())})
