@@ -20,9 +20,9 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from retention.operators.ranking import row_number_global
 
@@ -196,7 +196,7 @@ def extract(pages: DataFrame) -> DataFrame:
     beside = placed.select(F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"), F.col("host").alias("of"), F.struct("address", "outline").alias("page"))
     near = placed.select("place", "host", "kind").join(beside, "place").where("host = of").groupBy("host", "kind").agg(F.collect_list("page").alias("near"))
 
-    parsed = rows.mapInArrow(_parsed, rows.select("row", "host", "address").schema.add("kind", "long").add("lines", ArrayType(StringType())).add("parts", "binary"))
+    parsed = rows.mapInArrow(_parsed, rows.select("row", "host", "address").schema.add("kind", "long").add("lines", "binary").add("parts", "binary"))
     compared = parsed.join(near, ["host", "kind"], "left").select("row", "address", "lines", "parts", "near")
     done = compared.mapInArrow(_differ, compared.select("row").schema.add("text", "string").add("corrected", "long"))
     return done.select(*(F.col("row").getField(name).alias(name) for name in others), "text", "corrected")
@@ -226,14 +226,17 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = [page_lines(html or "") for html in batch["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["row"], batch["host"], batch["address"], pa.array([*map(_kind, pages)], pa.int64()),
-             pa.array([[line for line, _ in lines] for lines in pages], pa.list_(pa.string())), pa.array([bytes(part for _, part in lines) for lines in pages], pa.binary())],
+             # No line holds a line break. Compressed here, the texts take less room in the shuffle than Spark's own codec gives them.
+             pa.array([zstandard.compress("\n".join(line for line, _ in lines).encode("utf-8", "replace"), 3) for lines in pages], pa.binary()),
+             pa.array([bytes(part for _, part in lines) for lines in pages], pa.binary())],
             ["row", "host", "address", "kind", "lines", "parts"])
 
 
 def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for address, texts, parts, near in zip(*(batch[name].to_pylist() for name in ("address", "lines", "parts", "near")), strict=True):
+        for address, packed, parts, near in zip(*(batch[name].to_pylist() for name in ("address", "lines", "parts", "near")), strict=True):
+            texts = zstandard.decompress(packed).decode().split("\n") if parts else []
             lines, frame = [*zip(texts, parts, strict=True)], set()
             nearest = sorted(near or [], key=lambda page: (-len(commonprefix([page["address"], address])), page["address"], page["outline"]))
             for page in nearest:
