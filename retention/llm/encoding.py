@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_KNOWN_WORDS = 1_000_000  # that a worker remembers
+_KNOWN_WORDS = 500_000  # that a worker remembers
 _LONGEST_KNOWN = 64  # characters of a word worth remembering
 
 #: Token ids of all texts in a row, and where each text's ids end.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from retention.llm.encoding import encoder, text_slices
 
-_AT_ONCE = 16 << 20  # bytes of text
+_AT_ONCE = 8 << 20  # bytes of text
 _PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64())])

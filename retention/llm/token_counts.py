@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retention.llm.encoding import encoder, ignores_white_space, text_slices
 
-_AT_ONCE = 16 << 20  # bytes of text
+_AT_ONCE = 8 << 20  # bytes of text
 _CACHE = "tokenizer string, content binary, n_tokens long"
 
 
