@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,9 +16,9 @@ def as_bytes(column) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def hashes(words: list[bytes]) -> np.ndarray:
+def hashes(words: list[bytes], seed: int = 0) -> np.ndarray:
     """The 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(seed)), np.uint64, len(words))
 
 
 def windows(words: np.ndarray, length: int) -> np.ndarray:

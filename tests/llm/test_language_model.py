@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from retention.llm.elias_fano import EliasFano
-from retention.llm.language_model import score
+from retention.llm.language_model import _dealt, _keys, score
+from retention.llm.text import hashes
 
 
 @pytest.mark.parametrize(("low_bits", "size"), [(1, 50), (7, 3000), (32, 3000), (58, 3000), (20, 1), (20, 0)])
@@ -71,6 +72,24 @@ def test_scores_match_brute_force(make_docs, monkeypatch):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_common_words_are_split_over_shards(make_docs, monkeypatch):
+    monkeypatch.setattr("retention.llm.exchange.pieces", lambda docs, least_bytes: 8)
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"the w{rng.randrange(900)}" for _ in range(rng.randrange(1, 60)))) for i in range(200)]
+    want, got = brute(rows), score(make_docs(rows)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        *exact, base, total = want[r["doc_id"], r["text"]]
+        assert [r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]] == exact
+        assert (r["base_score"], r["score"]) == (pytest.approx(base), pytest.approx(total, abs=0.03 * r["n_tokens"]))
+
+    words = np.sort(hashes([b"the", *(b"w%d" % k for k in range(900))]))
+    the = np.searchsorted(words, hashes([b"the"]))[0]
+    pairs = _keys(np.full(900, the), np.sort(hashes([b"w%d" % k for k in range(900)]) >> np.uint64(32)))
+    dealt = [len(below) for _, _, below, _ in _dealt((words[[the]], np.array([0.5])), words, pairs, pairs[:0], 8)]
+    assert sum(dealt) == 900 and max(dealt) < 300
+
+
 def test_two_words_before_tell_what_follows(make_docs):
     held = next(i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 7 == 2)
     rows = [(i, "red sky morning" if i % 2 else "blue sky evening") for i in range(100)]
