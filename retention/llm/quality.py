@@ -45,7 +45,7 @@ def fit(rows: np.ndarray, known: np.ndarray, prior: float, steps: int = 400, rat
     The risk on negatives is what unlabelled rows give less the positives' share of it. Where that falls below
     zero the model has begun to fit noise, and the step goes back instead.
     """
-    rows, known = (np.hstack([part, np.ones((len(part), 1), np.float32)]) for part in (rows, known))
+    rows, known = (np.hstack([part, np.ones((len(part), 1))]) for part in (rows, known))
     weights, speed, scale = np.zeros((3, rows.shape[1]))
     for step in range(1, steps + 1):
         everyone, trusted = _sigmoid(rows @ weights), _sigmoid(known @ weights)
@@ -60,6 +60,25 @@ def fit(rows: np.ndarray, known: np.ndarray, prior: float, steps: int = 400, rat
     return weights
 
 
+def estimated_prior(rows: np.ndarray, known: np.ndarray) -> float:
+    """The share of positives among `rows`, from known positives alone.
+
+    As many of the positives in `rows` as of the known ones score above any bound, so no bound's share of all rows over
+    its share of known ones lies below the prior, but for chance; where only positives score, the two are equal. The
+    model that scores one half of the rows is fitted on the other. The bound is chosen with what chance may take from either share added (at 90 %), so that it isn't
+    one above which hardly any rows lie.
+    """
+    weights = fit(rows[::2], known[::2], 0.5)
+    everyone, trusted = (np.sort(part[1::2] @ weights[:-1]) for part in (rows, known))
+    if not len(everyone) or not len(trusted):
+        return 0.5
+    above = 1 - np.searchsorted(everyone, trusted) / len(everyone)
+    part = 1 - np.arange(len(trusted)) / len(trusted)
+    chance = sum(np.sqrt(np.log(40) / 2 / len(scores)) for scores in (everyone, trusted))
+    best = np.argmin((above + chance) / part)
+    return float(np.clip(above[best] / part[best], 0.01, 0.99))
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-values.clip(-30, 30)))
 
@@ -76,20 +95,20 @@ def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, positiv
     model is fitted on about `sample_rows` of all documents and about `positive_rows` of the trusted positives, or
     all if they are fewer, so that few labels count in a corpus of any size. Both are chosen by a hash of their ids,
     and never from held-out ones.
-    The class prior is the share of good documents among the labelled ones in the fitting folds. It reads the
-    text only.
+    The class prior is estimated from the same two samples; documents labelled bad are never used as such. The score
+    reads the text only.
 
     A document is a trusted positive if all its labels say 1; null labels are ignored. Null and empty texts get a
     score like any other. Without any positives every score is 0.5. An empty table gives an empty table.
     """
     ids = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("good"))
-    prior = ids.agg(F.avg(F.col("good").cast("double"))).first()[0] or 0.5
     good = docs.select("doc_id").join(ids.where("good = 1"), "doc_id", "left_semi")
     trusted = good.where(_drawn(positive_rows, good.count())).distinct()
     known = _feature_rows(docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
     weights = np.zeros(_DIMENSIONS + 1)
     if len(known):
-        weights = fit(_feature_rows(docs.where(~held_out() & _drawn(sample_rows, docs.count()))), known, min(prior, 0.99))
+        rows = _feature_rows(docs.where(~held_out() & _drawn(sample_rows, docs.count())))
+        weights = fit(rows, known, estimated_prior(rows, known))
 
     @F.arrow_udf("double")
     def rate(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,9 @@
 import random
 
-from retention.llm.quality import held_out, score
+import numpy as np
+import pytest
+
+from retention.llm.quality import estimated_prior, features, score
 
 
 def rows_and_labels(n):
@@ -31,6 +34,17 @@ def test_held_out_documents_are_told_apart(spark, make_docs):
     assert len(tested) > 100 and sum(a == b for a, b in tested) >= 0.95 * len(tested)
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_share_of_good_documents_is_estimated_without_bad_ones(share):
+    docs, labels = rows_and_labels(6000)
+    good = dict(labels)
+    rows = {quality: [features(docs[i][1].encode()) for i in good if good[i] == quality] for quality in (0, 1)}
+    bad = rows[0][: int(500 * (1 - share))]
+    everyone = np.array(rows[1][: int(len(bad) * share / (1 - share))] + bad)
+    np.random.default_rng(1).shuffle(everyone)
+    assert estimated_prior(everyone, np.array(rows[1][-900:])) == pytest.approx(share, abs=0.08)
+
+
 def test_labels_count_outside_the_sample_of_all_documents(spark, make_docs):
     docs, labels = rows_and_labels(900)
     outside = {r["id"] for r in spark.range(900).where(f"pmod(xxhash64(id), {1 << 30}) > {(1 << 30) // 3}").collect()}
