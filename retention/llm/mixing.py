@@ -2,7 +2,8 @@
 
 A source's target over its size says how often the mix repeats it. The whole part is certain: every document
 gets that many copies. The rest is drawn by Pareto order sampling: documents are ranked by random odds divided
-by their inclusion odds, and the first ones are taken until the source's target is met.
+by their inclusion odds, and the first ones are taken until the source's target is met. A document's odds rise with
+its length, so that a mix which can't hold everything leaves out fragments before whole texts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ _BINS = 4096
 _UNIT = ["source", "doc_id", "size"]
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
+        half_long: int = 200) -> DataFrame:
     """`docs` with size, source_size, target and taken, replacing columns of those names.
 
     A document's size is its number of words (runs of anything but ASCII white space; null: 0). The mix holds
@@ -28,7 +30,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     is the document's size times its copies. The last document drawn of a source is the one that fits the
     remaining gap best, so a source misses its target by a small document at most where it has one.
 
-    Draws depend on doc_id, size and `seed` only, so reruns agree. Rows that repeat an id and size within a
+    The chance to be drawn is the same share of each source on average over its words, and up to half higher or lower
+    for the longest and the shortest documents; `half_long` is the size halfway between. Draws depend on the source's
+    documents and `seed` only, so reruns agree. Rows that repeat an id and size within a
     source are drawn together. Documents without words take nothing. An empty table gives an empty table.
     """
     checkpoint_root(docs.sparkSession)
@@ -37,15 +41,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     rows = docs.select(F.struct("*").alias("row"), "source", "doc_id", words.alias("size"))
     units = rows.groupBy(_UNIT).agg(F.count("*").alias("rows")).withColumn("words", F.col("size") * F.col("rows")).checkpoint()
 
+    units = units.withColumn("length", F.col("size") / (F.col("size") + half_long))  # from 0 to 1
     targets = _targets(units, weights, share, most)
-    chance = F.try_divide("target", "source_size") - F.col("sure")
+    # Weighted by words, the lengths' differences from their mean add up to 0, so the expected words are those left to draw.
+    mean_chance = F.try_divide("target", "source_size") - F.col("sure")
+    chance = mean_chance * (1 + (1 - mean_chance) * (F.col("length") - F.col("mean_length")) / 2)
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + 0.5) / float(1 << 53)
     odds = F.try_divide(luck / (1 - luck) * (1 - chance), chance)
+    place = odds * mean_chance / (1 - mean_chance)  # close to the odds of the draw itself
     ranked = (
         units.where("words > 0").join(targets, units["source"].eqNullSafe(targets["of"])).drop("of")
-        .where("rest > 0").withColumn("rank", odds).withColumn("bin", F.floor(luck * _BINS)))
-    # Running totals over a source of any size: totals per bin first, then inside each bin. Within a source ranks
-    # ascend with the draws, which fill bins evenly.
+        .where("rest > 0").withColumn("rank", odds).withColumn("bin", F.floor(place / (1 + place) * _BINS)))
+    # Running totals over a source of any size: totals per bin first, then inside each bin. Bins ascend with the ranks,
+    # and none has more than about three times its even share, since chances differ by half at most.
     bins = ranked.groupBy("source", "bin").agg(F.sum("words").alias("in_bin"))
     bins = bins.select(
         F.col("source").alias("of"), F.col("bin").alias("in"),
@@ -72,14 +80,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 
 
 def _targets(units: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """One row for each source (`of`): source_size, target, the sure copies of each document and the words left to draw.
+    """One row for each source (`of`): source_size, mean_length (over words), target, the sure copies of each document and the words left to draw.
 
     With sources sorted by how soon they fill up, a source is full if the words per weight that would be left
     for it and all later ones exceed what it can take. The first one that isn't full sets the level for the rest.
     """
     every = W.partitionBy(F.lit(0))  # one row for each source, never documents
     fill = every.orderBy(F.col("most") / F.col("weight"), F.col("of").isNull(), "of")
-    sources = units.groupBy(F.col("source").alias("of")).agg(F.sum("words").alias("source_size"))
+    sources = units.groupBy(F.col("source").alias("of")).agg(
+        F.sum("words").alias("source_size"), F.try_divide(F.sum(F.col("words") * F.col("length")), F.sum("words")).alias("mean_length"))
     place = F.row_number().over(every.orderBy(F.col("of").isNull(), "of")) - 1
     return (
         sources.withColumn("weight", F.element_at(F.array(*(F.lit(float(x)) for x in weights)), (place % len(weights) + 1).cast("int")))
@@ -89,4 +98,4 @@ def _targets(units: DataFrame, weights: Sequence[float], share: float, most: flo
         .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("level"))).over(every))
         .withColumn("target", F.least("most", F.coalesce(F.col("level") * F.col("weight"), "most")))
         .withColumn("sure", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-        .select("of", "source_size", "target", "sure", (F.col("target") - F.col("sure") * F.col("source_size")).alias("rest")))
+        .select("of", "source_size", "mean_length", "target", "sure", (F.col("target") - F.col("sure") * F.col("source_size")).alias("rest")))
