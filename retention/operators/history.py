@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from retention import schema as S
 from retention.functions import expressions as E
+from retention.operators.ranking import running_totals
 
 
 def account_versions(accounts: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def drift(sample: DataFrame, reference: DataFrame, by: str, cols: list[str]) ->
 
     `distance` is the largest difference between the shares of values up to any number (Kolmogorov-Smirnov),
     NULL if a side has no values; `null_share` and `reference_null_share` are the shares of missing ones. Both
-    sides are reduced to counts per value first. `by` has few values, such as months.
+    sides are reduced to counts per value first, and these are added up over range partitions, however many values
+    differ. `by` has few values, such as months.
     """
     def counts(rows: DataFrame, *keep: str) -> DataFrame:
         cells = F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols))
@@ -61,15 +63,16 @@ def drift(sample: DataFrame, reference: DataFrame, by: str, cols: list[str]) ->
     kind = sample.schema[by].dataType
     groups = F.array(*(F.lit(group).cast(kind) for (group,) in own.select(by).distinct().collect())).cast(ArrayType(kind))
     other = counts(reference).select(F.explode(groups).alias(by), "feature", "value", zero.alias("own"), F.col("n").alias("other"))
-    both = own.unionByName(other).groupBy(by, "feature", "value").agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
+    both = own.unionByName(other).groupBy(by, "feature", "value").agg(F.sum("own").alias("own"), F.sum("other").alias("other")).checkpoint()
 
-    group = Window.partitionBy(by, "feature")
-    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = {side: F.when(F.col("value").isNotNull(), F.col(side)) for side in ("own", "other")}
-    share = lambda side: F.try_divide(F.sum(held[side]).over(so_far), F.sum(held[side]).over(group))
-    gap = F.abs(F.coalesce(share("own"), F.lit(0.0)) - F.coalesce(share("other"), F.lit(0.0)))
-    missing = lambda side: F.try_divide(F.sum(F.when(F.col("value").isNull(), F.col(side)).otherwise(0)), F.sum(side))
-    some = lambda side: F.sum(F.when(F.col("value").isNotNull(), F.col(side))) > 0
-    return both.withColumn("gap", F.when(F.col("value").isNotNull(), gap)).groupBy(by, "feature").agg(
+    found = F.col("value").isNotNull()
+    missing = lambda side: F.try_divide(F.sum(F.when(~found, F.col(side)).otherwise(0)), F.sum(side))
+    sizes = both.groupBy(F.struct(by, "feature").alias("of"), by, "feature").agg(
         F.sum("own").alias("row_count"), missing("own").alias("null_share"), missing("other").alias("reference_null_share"),
-        F.when(some("own") & some("other"), F.max("gap")).alias("distance"))
+        F.sum(F.when(found, F.col("own"))).alias("all_own"), F.sum(F.when(found, F.col("other"))).alias("all_other"))
+    placed = running_totals(both.where(found), [by, "feature"], "value", {"own": "own_so_far", "other": "other_so_far"})
+    # One row for each group and column from here on, but for the running totals.
+    totals = sizes.select("of", "all_own", "all_other").where("all_own > 0 AND all_other > 0")
+    gap = F.abs(F.col("own_so_far") / F.col("all_own") - F.col("other_so_far") / F.col("all_other"))
+    gaps = placed.join(totals, F.struct(by, "feature").eqNullSafe(F.col("of"))).groupBy(F.col("of").alias("at")).agg(F.max(gap).alias("distance"))
+    return sizes.join(gaps, F.col("of").eqNullSafe(F.col("at")), "left").select(by, "feature", "row_count", "null_share", "reference_null_share", "distance")

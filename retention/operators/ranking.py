@@ -59,6 +59,25 @@ def running_total_global(df: DataFrame, order: list[Column], value: str, name: s
         name, F.col(name) + F.col("_offset")).drop("_part", "_offset")
 
 
+def running_totals(df: DataFrame, groups: list[str], order: str, values: dict[str, str]) -> DataFrame:
+    """For each column of `values`, add the sum up to and including each row in its group, under the name given.
+
+    Rows of a group differ in `order`. A group of any size is spread over range partitions, as above; the offsets
+    are a table with one row for each group and partition.
+    """
+    checkpoint_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *groups, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*groups).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(F.struct(*groups).alias("_group"), F.col("_part").alias("_of"), *groups).agg(
+        *(F.sum(value).alias(f"_{name}") for value, name in values.items()))
+    offsets = offsets.select("_group", "_of", *(F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in values.values()))
+    inside = Window.partitionBy(*groups, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.withColumns({name: F.sum(value).over(inside) for value, name in values.items()})
+    same = (F.col("_part") == F.col("_of")) & F.struct(*groups).eqNullSafe(F.col("_group"))
+    return summed.join(offsets, same).select(*df.columns, *((F.col(name) + F.col(f"_{name}")).alias(name) for name in values.values()))
+
+
 def dense_rank_global(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
     """Add `name`, the dense rank of `value` (equal values share a rank; no gaps).
 

@@ -145,17 +145,15 @@ DEDUPE_EXACT_ROWS_SQL = f"SELECT DISTINCT {_STORED} FROM subscriber_accounts"
 
 
 def latest_account_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of each customer, upserted into the current-accounts table.
+    """The current row of each customer, which is also upserted into the current-accounts table.
 
-    The table is keyed by customer_id; each run merges the new rows with the table's
-    previous version (latest extract, then latest load, wins) and writes the result as
-    the new version. Customers that only earlier deliveries held stay in the table; the
-    rows returned are those of the customers in this one.
+    A run adds only rows that are newer than the table's. The result speaks of the accounts as they are now: if a
+    customer's newest row is withdrawn, it gives the newest one left. The table (`versioned.read_merged`) remembers
+    the newest row ever delivered, also of customers that are no longer in the accounts.
     """
-    path = dataset_dir(spark, data_dir, "current_accounts")
     accounts = read_accounts(spark, data_dir)
-    current = upsert_latest(spark, accounts, path)
-    return current.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi").select(*S.STORED_COLUMNS)
+    upsert_latest(accounts, dataset_dir(spark, data_dir, "current_accounts"))
+    return prepare.latest_per_key(accounts).select(*S.STORED_COLUMNS)
 
 
 def account_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

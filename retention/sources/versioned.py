@@ -1,10 +1,10 @@
 """A keyed table kept as numbered versions, for upserts without a table format.
 
 Version N lives in `<path>/version=N/` and is complete once Spark has written its
-`_SUCCESS` marker. An upsert reads the newest complete version, merges the updates into
-it and writes the next version; readers always take the newest complete version. A
-streaming batch writes the version numbered by its batch id, so a replayed batch
-rewrites the same version from the same predecessor and the result is unchanged.
+`_SUCCESS` marker; readers take the newest complete one. An upsert writes only the rows it
+brings, to `<path>/changes=N/`, and readers merge the newest version with the changes after
+it. A streaming batch numbers its changes by its batch id, so a replayed batch writes the
+same changes again.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retention.operators.prepare import latest_per_key
 from retention.sources.tables import filesystem
@@ -77,21 +78,21 @@ def read_merged(spark: SparkSession, path: str, key: str = "customer_id",
     return latest_per_key(rows, key, order) if since else rows
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: int | None = None,
-                  key: str = "customer_id", order: list[str] = ["extract_date", "loaded_at"]) -> DataFrame:
-    """Merge `updates` into the keyed table: per key, the row with the largest `order` wins.
+def upsert_latest(updates: DataFrame, path: str, key: str = "customer_id",
+                  order: list[str] = ["extract_date", "loaded_at"], compact_every: int = 20) -> None:
+    """Add to the keyed table the latest row per key of `updates`, where it is newer than the one the table holds.
 
-    A row for an older extract never replaces a newer one, whatever order the updates
-    arrive in. Returns the new version, read back.
+    Only these rows are written, as the table's next changes, so a rerun over the same rows adds none. A row
+    for an older extract never replaces a newer one, whatever order the updates arrive in.
     """
-    if version is None:
-        version = _next_version(spark, path)
-    current = read_current(spark, path, before=version)
-    merged_input = updates if current is None else current.unionByName(updates.select(*current.columns))
-    merged = latest_per_key(merged_input, key, order)
-    target = version_path(path, version)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    spark = updates.sparkSession
+    done = committed_versions(spark, path) + _committed(spark, path, "changes")
+    if done:
+        held = read_merged(spark, path, key, order).select(F.col(key).alias("_key"), F.struct(*order).alias("_held"))
+        latest = latest_per_key(updates, key, order)
+        newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
+        updates = latest.join(held, latest[key] == held["_key"], "left").where(newer).select(updates.columns)
+    write_changes(updates, path, max(done, default=-1) + 1, key, order, compact_every)
 
 
 def save_model(model, spark: SparkSession, path: str) -> None:

@@ -13,7 +13,7 @@ from retention.plans import accounts, jobs, modeling, profiles
 from retention.sources import feed
 from retention.sources.csv_files import NULL_MARK, read_csv, write_csv
 from retention.sources.tables import dataset_dir, read_accounts, read_feed_lines
-from retention.sources.versioned import committed_versions, read_current, replace_table, upsert_latest
+from retention.sources.versioned import committed_versions, read_current, read_merged, replace_table, upsert_latest
 from tests.compare import data_dir, same_rows
 
 SF = data_dir("sf0.01")
@@ -170,12 +170,23 @@ def test_upsert_versions_replay_and_late_rows(spark):
     b0 = spark.createDataFrame([("A", "v1", dt.date(2025, 3, 2), dt.datetime(2025, 3, 3))], schema)
     b1 = spark.createDataFrame([("A", "old-late", dt.date(2025, 3, 1), dt.datetime(2025, 3, 9)),
                                 ("B", "b", dt.date(2025, 3, 1), dt.datetime(2025, 3, 2))], schema)
-    upsert_latest(spark, b0, path, version=0)
-    upsert_latest(spark, b1, path, version=1)
-    upsert_latest(spark, b1, path, version=1)  # the same batch replayed after a stop
-    assert committed_versions(spark, path) == [0, 1]
-    got = {r.customer_id: r.state for r in read_current(spark, path).collect()}
-    assert got == {"A": "v1", "B": "b"}
+    for batch in (b0, b1, b1):  # the last one is loaded twice
+        upsert_latest(batch, path, compact_every=2)
+    assert [spark.read.parquet(f"{path}/changes={n}").count() for n in range(3)] == [1, 1, 0]
+    assert committed_versions(spark, path) == [1]
+    for table in (read_current(spark, path), read_merged(spark, path)):
+        assert {r.customer_id: r.state for r in table.collect()} == {"A": "v1", "B": "b"}
+
+
+def test_withdrawn_rows_leave_the_result_but_not_the_table(spark, tmp_path):
+    days = [dt.date(2025, 3, d) for d in (1, 2)]
+    rows = [{c: None for c in S.STORED_COLUMNS} | {"customer_id": "a", "extract_date": d, "loaded_at": dt.datetime(2025, 3, 5)} for d in days]
+    for left in (rows, rows[:1]):
+        table = spark.createDataFrame([tuple(r.values()) for r in left], S.STORED_SCHEMA)
+        table.write.mode("overwrite").parquet(f"{tmp_path}/subscriber_accounts.parquet")
+        assert [r["extract_date"] for r in accounts.latest_account_per_customer(spark, str(tmp_path)).collect()] == [left[-1]["extract_date"]]
+    kept = read_merged(spark, dataset_dir(spark, str(tmp_path), "current_accounts"))
+    assert [r["extract_date"] for r in kept.collect()] == [days[1]]
 
 
 def test_replacing_a_table_keeps_earlier_results_readable(spark):

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retention.operators.ranking import dense_rank_global, row_number_global
+from retention.operators.ranking import dense_rank_global, row_number_global, running_totals
 
 
 def test_row_number_matches_sort(spark):
@@ -23,3 +23,10 @@ def test_dense_rank(spark):
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r.k: r.rank for r in dense_rank_global(df, "v", "rank").collect()}
     assert got == {"a": 2, "b": 2, "c": 3, "d": 1, "e": None}
+
+
+def test_running_totals_within_groups(spark):
+    rows = [(g, x, x % 7, 1) for g in ("a", None) for x in range(500)] + [("b", 3, 2, 1)]
+    got = running_totals(spark.createDataFrame(rows, "g string, x int, v int, w int"), ["g"], "x", {"v": "sum_v", "w": "sum_w"})
+    assert {tuple(r) for r in got.collect()} == {
+        (g, x, v, w, sum(y % 7 for y in range(x + 1)) if g != "b" else 2, x + 1 if g != "b" else 1) for g, x, v, w in rows}
