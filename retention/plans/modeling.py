@@ -252,7 +252,9 @@ def model_coefficients_standardized(spark: SparkSession, data_dir: str) -> DataF
 
 def churn_scoring_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores of every current, not yet churned customer, ranked; the table is replaced each run."""
-    current = prepare.latest_per_key(read_accounts(spark, data_dir))
+    # Rows travel whole when each customer's latest is sought, so they are cut to what the model needs first.
+    used = dict.fromkeys([*S.ROW_ID, *(c for c in S.MODEL_FEATURES if c != "total_charge"), *S.CHARGES, "churn"])
+    current = prepare.latest_per_key(read_accounts(spark, data_dir).select(*used))
     candidates = M.model_rows(current).where(F.col("churn") == F.lit(0))
     with FittedChurnModel(spark, data_dir) as fitted:
         model = fitted.model
