@@ -28,9 +28,17 @@ from retention.sources.versioned import read_current, read_merged, replace_versi
 
 # Spark skips files much older than the newest one; a copied file can carry any date since 1970.
 _ANY_AGE = "100000d"
+# A batch costs some seconds however little it holds, so batches are cut by size and not by files.
+BATCH_BYTES = 1 << 30
 
 
-def account_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def _batch_limit(files: int | None, size: int) -> dict[str, int]:
+    """The file source's option for a batch of at most `files` files if given, else of about `size` bytes."""
+    return {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": size}
+
+
+def account_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                   bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Account rows from Parquet files landing in a folder, oldest file first.
 
     `event_time` is loaded_at as an instant, the type Spark's watermarks and time windows
@@ -39,7 +47,7 @@ def account_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     """
     rows = (
         spark.readStream.schema(S.STORED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch, bytes_per_batch))
         .option("maxFileAge", _ANY_AGE)
         .option("recursiveFileLookup", True)
         .parquet(landing)
@@ -172,7 +180,8 @@ def read_latest_accounts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- delivery files -------------------------------------------------------------------
 
-def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 10) -> DataFrame:
+def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                     bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Lines of the files landing in the delivery folder, with each line's file and block.
 
     Lines split at '\\n' only, so a carriage return stays part of its line.
@@ -180,7 +189,7 @@ def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     lines = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch, bytes_per_batch))
         .option("maxFileAge", _ANY_AGE)
         .option("recursiveFileLookup", True)
         .load(landing)
@@ -236,7 +245,8 @@ def ingest_batch(lines: DataFrame, accounts: str, quarantined: str, batch_id: in
 
 
 def start_feed_ingest(spark: SparkSession, landing: str, accounts: str, quarantined: str, checkpoint: str,
-                      files_per_batch: int = 10, trigger: dict | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None, trigger: dict | None = None,
+                      bytes_per_batch: int = BATCH_BYTES) -> StreamingQuery:
     """Ingest delivery files as they land: each file once, typed rows and quarantine appended."""
     fs, root = filesystem(spark, landing)
     root_uri = fs.makeQualified(root).toUri().toString()
@@ -248,7 +258,7 @@ def start_feed_ingest(spark: SparkSession, landing: str, accounts: str, quaranti
         finally:
             lines.unpersist()
 
-    writer = feed_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
+    writer = feed_file_stream(spark, landing, files_per_batch, bytes_per_batch).writeStream.foreachBatch(handle)
     return _run(writer, checkpoint, trigger)
 
 
