@@ -161,11 +161,16 @@ def score_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the delivered customers that haven't left with the model saved last; the table of scores is replaced."""
     out = dataset_dir(spark, data_dir, "delivery_scores")
-    delivered = feed.first_copies(feed.parse_feed(read_feed_lines(spark, data_dir)))
-    usable = M.model_table(delivered).where(F.col("churn") == 0).dropna(subset=S.MODEL_FEATURES)
-    scored = M.score(load_model(spark, posixpath.join(out, "model")), usable)
-    return replace_table(scored.select("source_file", "line_no", "extract_date", "customer_id", F.col("probability").alias("churn_probability")),
-                         posixpath.join(out, "scores"))
+    delivered = M.model_table(feed.first_copies(feed.parse_feed(read_feed_lines(spark, data_dir))))
+    # Kept typed: else the conditions below would each split every line again, before repeats are dropped.
+    delivered = delivered.select("source_file", "line_no", "extract_date", "customer_id", *S.MODEL_FEATURES, "churn").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable = delivered.where(F.col("churn") == 0).dropna(subset=S.MODEL_FEATURES)
+        scored = M.score(load_model(spark, posixpath.join(out, "model")), usable)
+        return replace_table(scored.select("source_file", "line_no", "extract_date", "customer_id", F.col("probability").alias("churn_probability")),
+                             posixpath.join(out, "scores"))
+    finally:
+        delivered.unpersist()
 
 
 def feed_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,16 @@ def test_delivered_customers_are_scored_with_the_stored_model(spark):
         assert found[row["source_file"], row["line_no"]] == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-6)
 
 
+def test_delivered_lines_are_split_in_few_places_of_the_plan(spark, monkeypatch):
+    modeling.score_deliveries_job(spark, SF)
+    plans = []
+    write = modeling.replace_table
+    monkeypatch.setattr(modeling, "replace_table", lambda df, path: plans.append(df._jdf.queryExecution().toString()) or write(df, path))
+    modeling.score_deliveries(spark, SF)
+    optimized = plans[0].split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 0 < optimized.count("regexp_replace(concat(") <= 6
+
+
 def test_trees_rank_no_worse_than_the_logistic_model(spark):
     scored = modeling.tree_model_job(spark, SF).toPandas()
     logistic = modeling.logreg_score(spark, SF).toPandas()
