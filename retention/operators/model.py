@@ -103,8 +103,16 @@ def fit(train: DataFrame, cols: list[str] = S.MODEL_FEATURES, label: str = "chur
 def fit_trees(train: DataFrame, cols: list[str], label: str = "churn", rounds: int = 20, depth: int = 4) -> PipelineModel:
     """Fit gradient-boosted decision trees: each round adds a tree of at most `depth` levels."""
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
+TREE_ROWS = 250_000  # rows a task keeps while trees are fitted
+
+
+def spread(rows: DataFrame, per_task: int) -> DataFrame:
+    """The rows dealt evenly to as many tasks as run at once, or to more, so that none holds over about `per_task`."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // per_task + 1))
+
+
     trees = GBTClassifier(labelCol=label, featuresCol="features", maxIter=rounds, maxDepth=depth, stepSize=0.2, seed=S.SPLIT_SEED)
-    return Pipeline(stages=[assembler, trees]).fit(train)
+    return Pipeline(stages=[assembler, trees]).fit(spread(train.select(*cols, label), TREE_ROWS))
 
 
 def fit_standardized(train: DataFrame, cols: list[str] = S.MODEL_FEATURES, label: str = "churn") -> list[tuple]:

@@ -48,6 +48,16 @@ def test_trees_rank_no_worse_than_the_logistic_model(spark):
     assert sorted(importance.feature) == sorted([*S.MODEL_FEATURES, *S.PLANS]) and importance.importance.sum() == pytest.approx(1)
 
 
+def test_trees_are_fitted_on_evenly_spread_rows(spark, monkeypatch):
+    rows = spark.range(0, 5000, numPartitions=1).select(F.col("id").alias("x"), (F.col("id") % 2).cast("int").alias("churn"))
+    dealt = []
+    monkeypatch.setattr(M, "TREE_ROWS", 100)
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, df: dealt.append(df))
+    M.fit_trees(rows, ["x"])
+    sizes = [row["count"] for row in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 110
+
+
 def test_standardized_coefficients_reach_the_minimum_in_any_unit(spark):
     train, _ = M.split(M.model_rows(read_accounts(spark, SF)).select("customer_id", *S.MODEL_FEATURES, "churn"))
     train = train.withColumn("constant", F.lit(0.1)).persist()
