@@ -10,14 +10,17 @@ minute and charge features. `LogisticRegression` (L-BFGS) is available as well.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention import schema as S
@@ -100,9 +103,6 @@ def fit(train: DataFrame, cols: list[str] = S.MODEL_FEATURES, label: str = "chur
     return Pipeline(stages=[assembler, estimator]).fit(train)
 
 
-def fit_trees(train: DataFrame, cols: list[str], label: str = "churn", rounds: int = 20, depth: int = 4) -> PipelineModel:
-    """Fit gradient-boosted decision trees: each round adds a tree of at most `depth` levels."""
-    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
 TREE_ROWS = 250_000  # rows a task keeps while trees are fitted
 
 
@@ -111,6 +111,9 @@ def spread(rows: DataFrame, per_task: int) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // per_task + 1))
 
 
+def fit_trees(train: DataFrame, cols: list[str], label: str = "churn", rounds: int = 20, depth: int = 4) -> PipelineModel:
+    """Fit gradient-boosted decision trees: each round adds a tree of at most `depth` levels."""
+    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
     trees = GBTClassifier(labelCol=label, featuresCol="features", maxIter=rounds, maxDepth=depth, stepSize=0.2, seed=S.SPLIT_SEED)
     return Pipeline(stages=[assembler, trees]).fit(spread(train.select(*cols, label), TREE_ROWS))
 
@@ -133,6 +136,72 @@ def fit_standardized(train: DataFrame, cols: list[str] = S.MODEL_FEATURES, label
     return [*((c, fitted.get(c, 0.0), mean[c], spread[c]) for c in cols), ("intercept", fitted["intercept"], None, None)]
 
 
+def fit_folds(rows: DataFrame, sets: dict[str, list[str]], folds: int, fold: str = "fold", label: str = "churn",
+              max_iter: int = 100, tol: float = 1e-10) -> dict[tuple[str, int], Column]:
+    """The margin, as an expression of the features, of each feature set's model fitted without each fold.
+
+    These are unpenalised logistic regressions, as `fit` makes them. Their Newton steps share passes over the
+    rows: a pass adds up every model's normal equations, so many models cost about as many passes as one.
+    Rows whose fold is not below `folds` take no part. A fold whose other rows lack a label gets no model.
+    """
+    cols = list(dict.fromkeys(c for features in sets.values() for c in features))
+    train = rows.where(F.col(fold) < folds).select(*(F.col(c).cast("double") for c in cols), F.col(label).cast("double").alias("_y"),
+                                                   F.col(fold).cast("int").alias("_fold"))
+    counts = {k: (n, hits) for k, n, hits in train.groupBy("_fold").agg(F.count(F.lit(1)), F.sum("_y")).collect()}
+    others = {k: [sum(x[i] for j, x in counts.items() if j != k) for i in (0, 1)] for k in range(folds)}
+    models = [(name, k) for name in sets for k in range(folds) if 0 < others[k][1] < others[k][0]]
+    if not models:
+        return {}
+    found = train.agg(*(f(c) for f in (F.avg, F.stddev_pop) for c in cols)).first()
+    mean, spread = np.array(found[:len(cols)], float), np.array(found[len(cols):], float)
+    spread[spread == 0] = 1.0  # a constant feature is 0 once centred, and gets no weight
+    size = len(cols) + 1
+    left, right = np.triu_indices(size)
+    used = [[*(cols.index(c) for c in sets[name]), len(cols)] for name, _ in models]
+    out_of = np.array([k for _, k in models])
+
+    def equations(weights: np.ndarray) -> np.ndarray:
+        """Per model: its loss, gradient and the upper half of its second derivatives, summed over its rows."""
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(models), 1 + size + len(left)))
+            for batch in batches:
+                *x, y, own = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                z = np.column_stack([(np.column_stack(x) - mean) / spread, np.ones(len(y))])
+                margin, inside = z @ weights.T, own[:, None] != out_of
+                p = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
+                total[:, 0] += ((np.logaddexp(0, margin) - y[:, None] * margin) * inside).sum(0)
+                total[:, 1:size + 1] += ((y[:, None] - p) * inside).T @ z
+                total[:, size + 1:] += (p * (1 - p) * inside).T @ (z[:, left] * z[:, right])
+            yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["place", "value"])
+
+        sums = train.mapInArrow(add_up, "place int, value double").groupBy("place").agg(F.sum("value")).collect()
+        return np.array([value for _, value in sorted(map(tuple, sums))]).reshape(len(models), -1)
+
+    best, least = np.zeros((len(models), size)), np.full(len(models), np.inf)
+    weights, step, active = best.copy(), np.zeros_like(best), np.ones(len(models), bool)
+    for _ in range(max_iter):
+        sums = equations(weights)
+        for m in np.flatnonzero(active):
+            loss = sums[m, 0]
+            if loss > least[m] * (1 + tol):  # too far: go back half the way
+                step[m] /= 2
+            else:
+                active[m] = least[m] - loss > tol * (loss + 0.1)
+                best[m], least[m] = weights[m], loss
+                second = np.zeros((size, size))
+                second[left, right] = second[right, left] = sums[m, size + 1:]
+                step[m] = 0
+                step[m, used[m]] = np.linalg.lstsq(second[np.ix_(used[m], used[m])], sums[m, 1:size + 1][used[m]], rcond=None)[0]
+            weights[m] = best[m] + step[m] if active[m] else best[m]
+        if not active.any():
+            break
+    margins = {}
+    for model, w in zip(models, best, strict=True):
+        slopes = w[:-1] / spread
+        margins[model] = sum((F.col(c) * float(slopes[cols.index(c)]) for c in sets[model[0]]), F.lit(float(w[-1] - slopes @ mean)))
+    return margins
+
+
 def lift_by_part(scored: DataFrame, score_col: str = "probability", label: str = "churn", parts: int = 10) -> DataFrame:
     """Churners per tenth (or other part) of the rows, riskiest first.
 

@@ -224,19 +224,20 @@ def model_selection_job(spark: SparkSession, data_dir: str, folds: int = 5) -> D
         "custserv_category": high(E.custserv_category()), "fold": F.floor(E.split_bucket("customer_id") / (training // folds))})
     rows = rows.select(*FEATURE_SETS["all"], "churn", "fold").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def area(features: list[str], train, test) -> float | None:
-        known, left = rows.where(train).agg(F.count(F.lit(1)), F.coalesce(F.sum("churn"), F.lit(0))).first()
-        return M.roc_auc(M.score(M.fit(rows.where(train), features), rows.where(test)), "margin") if 0 < left < known else None
-
     try:
         fold = F.col("fold")
+        margins = M.fit_folds(rows, FEATURE_SETS, folds)
         means = {}
-        for name, features in FEATURE_SETS.items():
-            areas = [area(features, (fold < folds) & (fold != k), fold == k) for k in range(folds)]
+        for name in FEATURE_SETS:
+            areas = [M.roc_auc(rows.where(fold == k).select("churn", margins[name, k].alias("margin")), "margin")
+                     for k in range(folds) if (name, k) in margins]
             areas = [x for x in areas if x is not None]
             means[name] = sum(areas) / len(areas) if areas else None
         best = max((name for name in means if means[name] is not None), key=means.get, default=None)
-        held_out = area(FEATURE_SETS[best], fold < folds, fold >= folds) if best else None
+        held_out = None
+        if best:
+            model = M.fit(rows.where(fold < folds), FEATURE_SETS[best])
+            held_out = M.roc_auc(M.score(model, rows.where(fold >= folds)), "margin")
     finally:
         rows.unpersist()
     return spark.createDataFrame([(name, mean, name == best, held_out if name == best else None) for name, mean in means.items()],

@@ -108,6 +108,20 @@ def test_selection_and_backtest_report_every_set_and_month(spark):
     assert all(0.6 < row["auc"] < 0.85 and row["train_rows"] > before["train_rows"] for before, row in zip(months, months[1:]))
 
 
+def test_models_of_all_folds_share_their_passes(spark):
+    rows = M.model_rows(read_accounts(spark, SF)).withColumn("fold", F.crc32("customer_id") % 4).withColumn("constant", F.lit(2)).persist()
+    sets = {"all": S.MODEL_FEATURES, "few": ["day_mins", "custserv_calls", "constant"]}
+    spark.sparkContext.setJobGroup("folds", "models of all folds")
+    margins = M.fit_folds(rows, sets, 3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("folds")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [*margins] == [(name, k) for name in sets for k in range(3)] and len(jobs) < 40
+    for name, features in sets.items():
+        exact = M.score(M.fit(rows.where("fold in (0, 2)"), [c for c in features if c != "constant"]), rows)
+        assert exact.agg(F.max(F.abs(F.col("margin") - margins[name, 1]))).first()[0] < 1e-3
+    rows.unpersist()
+
+
 def test_no_training_rows_is_an_error_that_says_so(spark, tmp_path):
     read_accounts(spark, SF).limit(0).write.parquet(f"{tmp_path}/subscriber_accounts.parquet")
     with pytest.raises(ValueError, match="train the model"):
