@@ -63,12 +63,15 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 def _merge_by_keys(updates: DataFrame, path: str, keys: list[str], version: int) -> None:
     """Version N: the rows of version N-1 whose keys were not updated, plus the updates."""
-    spark = updates.sparkSession
-    current = read_current(spark, path, before=version)
-    merged = updates if current is None else current.join(
-        updates.select(*keys), keys, "left_anti"
-    ).unionByName(updates)
-    replace_version(merged, path, version)
+    current = read_current(updates.sparkSession, path, before=version)
+    updates = updates.persist()  # read twice; a batch's updates are a few counts
+    try:
+        merged = updates if current is None else current.join(
+            updates.select(*keys), keys, "left_anti"
+        ).unionByName(updates)
+        replace_version(merged, path, version)
+    finally:
+        updates.unpersist()
 
 
 # --- headline KPIs --------------------------------------------------------------------
