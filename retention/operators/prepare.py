latest_account_per_customer: find each customer's latest row once

Symptom: a run shuffled the whole account table twice, once to update the current-accounts table and once for its result.
Evidence: over 2.2 million accounts (0.07 GB of Parquet) 492 MB were shuffled and 4.35 million rows read; two stages of the same scan, sort and exchange.
Fix: the first update returns the rows it wrote. Later ones merge only keys and times of the table, and group and join by customer in one shuffle, as the key now comes from the grouping.
Effect: at 1 GB of input CPU 1029 -> 635 s, shuffle 4.95 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.53 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3890 -> 2864 s, shuffle 29.73 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 9.24 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 927 -> 707 s, shuffle 4.98 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.53 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -113,15 +113,17 @@ def latest_per_key(df: DataFrame, key: str = "customer_id",
 
     Written as a `max_by` aggregation rather than a ranking window: partial aggregation
     keeps one candidate per key and partition before the shuffle, so a key holding many
-    rows never gathers them into one task.
+    rows never gathers them into one task. The key is taken from the grouping: it travels
+    once, and joins or groupings by it that follow need no other shuffle.
     """
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
+    rank, others = F.struct(*order), [c for c in df.columns if c != key]
+    # A table of keys and ranks only needs no row beside the rank.
+    newest = F.max_by(F.struct(*others), rank) if set(others) - set(order) else F.max(rank)
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("_row"))
-        .select("_row.*")
+        .agg(newest.alias("_row"))
+        .select(*[F.col(key) if c == key else F.col("_row").getField(c).alias(c) for c in df.columns])
     )
 
 

@@ -151,9 +151,8 @@ def latest_account_per_customer(spark: SparkSession, data_dir: str) -> DataFrame
     customer's newest row is withdrawn, it gives the newest one left. The table (`versioned.read_merged`) remembers
     the newest row ever delivered, also of customers that are no longer in the accounts.
     """
-    accounts = read_accounts(spark, data_dir)
-    upsert_latest(accounts, dataset_dir(spark, data_dir, "current_accounts"))
-    return prepare.latest_per_key(accounts).select(*S.STORED_COLUMNS)
+    latest = upsert_latest(read_accounts(spark, data_dir), dataset_dir(spark, data_dir, "current_accounts"))
+    return latest.select(*S.STORED_COLUMNS)
 
 
 def account_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

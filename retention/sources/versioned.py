@@ -46,6 +46,10 @@ def version_path(path: str, version: int) -> str:
     return posixpath.join(path, f"version={version}")
 
 
+def _changes_path(path: str, batch: int) -> str:
+    return posixpath.join(path, f"changes={batch}")
+
+
 def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version (below `before` when given), or None if there is none."""
     versions = [v for v in committed_versions(spark, path) if before is None or v < before]
@@ -62,37 +66,47 @@ def write_changes(updates: DataFrame, path: str, batch: int, key: str = "custome
     `compact_every` batches the merged table is written as a version, which bounds what they
     merge. A replayed batch writes the same changes, and the same version, again.
     """
-    latest_per_key(updates, key, order).write.mode("overwrite").parquet(posixpath.join(path, f"changes={batch}"))
+    latest_per_key(updates, key, order).write.mode("overwrite").parquet(_changes_path(path, batch))
     if (batch + 1) % compact_every == 0:
         replace_version(read_merged(updates.sparkSession, path, key, order, batch), path, batch)
 
 
 def read_merged(spark: SparkSession, path: str, key: str = "customer_id",
-                order: list[str] = ["extract_date", "loaded_at"], batch: int | None = None) -> DataFrame:
-    """The keyed table after `batch` (by default the newest): the version before it and all changes since."""
+                order: list[str] = ["extract_date", "loaded_at"], batch: int | None = None,
+                columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The keyed table after `batch` (by default the newest): the version before it and all changes since.
+
+    `columns` must hold the key and the order; only they are read and merged.
+    """
     versions = [v for v in committed_versions(spark, path) if batch is None or v < batch]
     base = versions[-1] if versions else -1
     since = [n for n in _committed(spark, path, "changes") if n > base and (batch is None or n <= batch)]
-    paths = [version_path(path, base)] * (base >= 0) + [posixpath.join(path, f"changes={n}") for n in since]
-    rows = spark.read.parquet(*paths)
+    paths = [version_path(path, base)] * (base >= 0) + [_changes_path(path, n) for n in since]
+    rows = spark.read.parquet(*paths).select(*columns)
     return latest_per_key(rows, key, order) if since else rows
 
 
 def upsert_latest(updates: DataFrame, path: str, key: str = "customer_id",
-                  order: list[str] = ["extract_date", "loaded_at"], compact_every: int = 20) -> None:
+                  order: list[str] = ["extract_date", "loaded_at"], compact_every: int = 20) -> DataFrame:
     """Add to the keyed table the latest row per key of `updates`, where it is newer than the one the table holds.
 
     Only these rows are written, as the table's next changes, so a rerun over the same rows adds none. A row
     for an older extract never replaces a newer one, whatever order the updates arrive in.
+
+    Returns the latest row per key of `updates`, whatever the table holds. The first upsert writes just
+    these rows, so they are read back and not sought again.
     """
     spark = updates.sparkSession
     done = committed_versions(spark, path) + _committed(spark, path, "changes")
-    if done:
-        held = read_merged(spark, path, key, order).select(F.col(key).alias("_key"), F.struct(*order).alias("_held"))
-        latest = latest_per_key(updates, key, order)
-        newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
-        updates = latest.join(held, latest[key] == held["_key"], "left").where(newer).select(updates.columns)
-    write_changes(updates, path, max(done, default=-1) + 1, key, order, compact_every)
+    if not done:
+        write_changes(updates, path, 0, key, order, compact_every)
+        return spark.read.schema(updates.schema).parquet(_changes_path(path, 0))
+    latest = latest_per_key(updates, key, order)
+    held = read_merged(spark, path, key, order, columns=[key, *order]).select(key, F.struct(*order).alias("_held"))
+    newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
+    added = latest.join(held, key, "left").where(newer).select(updates.columns)
+    write_changes(added, path, max(done) + 1, key, order, compact_every)
+    return latest
 
 
 def save_model(model, spark: SparkSession, path: str) -> None:

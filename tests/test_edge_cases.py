@@ -86,6 +86,13 @@ def test_latest_per_key_ignores_late_old_rows(spark):
     assert [(r.customer_id, r.state) for r in out] == [("A", "new-reload")]
 
 
+def test_latest_per_key_is_shuffled_once_for_what_follows_by_key(spark):
+    rows = spark.range(100).selectExpr("cast(id % 7 as string) customer_id", "id state", "id extract_date", "id loaded_at")
+    again = prepare.latest_per_key(prepare.latest_per_key(rows))
+    assert again._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.customer_id, r.state) for r in again.collect()) == [(str(k % 7), k) for k in sorted(range(93, 100), key=lambda k: k % 7)]
+
+
 def test_rolling_fills_gaps(spark):
     import datetime as dt
     rows = [("True.", dt.date(2025, 1, 1)), ("False.", dt.date(2025, 1, 1)), ("True.", dt.date(2025, 1, 10))]

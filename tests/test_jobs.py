@@ -178,6 +178,21 @@ def test_upsert_versions_replay_and_late_rows(spark):
         assert {r.customer_id: r.state for r in table.collect()} == {"A": "v1", "B": "b"}
 
 
+def test_each_upsert_returns_the_latest_of_its_own_rows(spark, tmp_path):
+    schema = "state string, customer_id string, extract_date date, loaded_at timestamp_ntz"
+    early, late = dt.datetime(2025, 3, 5), dt.datetime(2025, 3, 6)
+    first = [("old", "a", dt.date(2025, 3, 1), late), ("new", "a", dt.date(2025, 3, 2), early), ("new", "a", dt.date(2025, 3, 2), early),
+             ("no id", None, dt.date(2025, 3, 2), early), (None, "b", dt.date(2025, 3, 1), early)]
+    second = [("older", "a", dt.date(2025, 2, 1), late), ("newer", "b", dt.date(2025, 3, 1), late), ("c", "c", dt.date(2025, 3, 1), early)]
+    results = [upsert_latest(spark.createDataFrame(rows, schema), str(tmp_path / "current")) for rows in (first, second)]
+    # All rows of the first upsert are new, so its result is what it wrote and takes no shuffle.
+    assert "Exchange" not in results[0]._jdf.queryExecution().executedPlan().toString()
+    assert [{r.customer_id: r.state for r in df.collect()} for df in results] == [{"a": "new", "b": None}, {"a": "older", "b": "newer", "c": "c"}]
+    assert [df.columns for df in results] == [["state", "customer_id", "extract_date", "loaded_at"]] * 2
+    assert {r.customer_id: r.state for r in read_merged(spark, str(tmp_path / "current")).collect()} == {"a": "new", "b": "newer", "c": "c"}
+    assert upsert_latest(spark.createDataFrame([], schema), str(tmp_path / "none")).collect() == []
+
+
 def test_withdrawn_rows_leave_the_result_but_not_the_table(spark, tmp_path):
     days = [dt.date(2025, 3, d) for d in (1, 2)]
     rows = [{c: None for c in S.STORED_COLUMNS} | {"customer_id": "a", "extract_date": d, "loaded_at": dt.datetime(2025, 3, 5)} for d in days]
