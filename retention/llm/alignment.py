@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention.llm.encoding import text_slices
@@ -118,10 +118,12 @@ def with_corpus_counts(aligned: DataFrame, docs: DataFrame) -> DataFrame:
         return pa.table({"row": table["row"], "n_best": total(best[place]), "count_sum": total(count[place])})
 
     own = dealt.groupBy("bundle").applyInArrow(distinct, "bundle long, pair long, held long")
-    totals = own.groupBy("pair").agg(F.sum("held").alias("count")).withColumn("a", F.shiftright("pair", 32))
-    highest = totals.groupBy("a").agg(F.max("count").alias("highest"))
-    counts = totals.join(highest, "a").select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("best"))
-    answers = own.drop("held").join(counts, "pair")
+    same_pair, same_token = Window.partitionBy("pair"), Window.partitionBy(F.shiftright("pair", 32))
+    counted = own.select("bundle", "pair", F.sum("held").over(same_pair).alias("count"), F.min("bundle").over(same_pair).alias("first"))
+    # One row for each pair, so that a common token has no more rows than the other vocabulary has tokens.
+    totals = counted.where("bundle = first").withColumn("highest", F.max("count").over(same_token))
+    best = totals.where("count = highest").select("pair", F.lit(1).cast("long").alias("best"))
+    answers = counted.join(best, "pair", "left").select("bundle", "pair", "count", F.coalesce("best", F.lit(0)).alias("best"))
     done = dealt.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(
         summed, dealt.select("row").schema.add("n_best", "long").add("count_sum", "long"))
     return done.select("row.*", "n_best", "count_sum")

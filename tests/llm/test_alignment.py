@@ -93,3 +93,14 @@ def test_product_of_any_matrices():
 def test_empty_table(spark, make_docs):
     docs = make_docs([])
     assert with_corpus_counts(align(docs, A, B), docs).collect() == []
+
+
+def test_a_bundles_pairs_are_counted_once(spark, make_docs):
+    # Totals, highest counts and answers all come from the pairs that each bundle sends, so these are made once.
+    docs = make_docs([(k, f"hello world {k}") for k in range(5)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only after the run
+    try:
+        plan = with_corpus_counts(align(docs, A, B), docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert [plan.count(f"{node} ") for node in ("MapInArrow", "FlatMapGroupsInArrow", "FlatMapCoGroupsInArrow")] == [1, 1, 1]
